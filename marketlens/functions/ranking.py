@@ -75,6 +75,6 @@ def global_rank(
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w_all), F.lit(0))).drop("_size")
     # One row per value range: a bounded, tiny table.
     ranked_values = local.join(F.broadcast(offsets), "_range").select(
-        F.col(value).alias("_value"), (F.col("_local") + F.col("_offset")).cast("long").alias(out)
+        F.col(value).alias("__ranked_value"), (F.col("_local") + F.col("_offset")).cast("long").alias(out)
     )
-    return df.join(ranked_values, df[value].eqNullSafe(ranked_values["_value"]), "inner").drop("_value")
+    return df.join(ranked_values, df[value].eqNullSafe(ranked_values["__ranked_value"]), "inner").drop("__ranked_value")
