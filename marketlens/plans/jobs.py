@@ -7,9 +7,13 @@ with the report's default parameters; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    allocation,
     approximate,
     baskets,
     curation,
@@ -20,7 +24,11 @@ from marketlens.operators import (
     sales,
     sellers,
 )
-from marketlens.sources.tables import Marketplace, read_table
+from marketlens.plans import refresh
+from marketlens.session import work_folder
+from marketlens.sources.tables import Marketplace, read_table, table_path
+from marketlens.streaming.order_stream import OrderStreamState, run_order_stream
+from marketlens.streaming.order_upsert import run_order_upsert
 
 
 def _m(spark: SparkSession, root: str) -> Marketplace:
@@ -269,3 +277,56 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_top_products(_m(spark, root))
+
+
+# Pipelines, placement and streams --------------------------------------------
+# Reports are stated as of this date by default; order placement stamps new orders with it.
+AS_OF = "2024-07-01"
+
+
+def _work(spark: SparkSession, root: str, job: str) -> str:
+    """A folder for `job`'s outputs over `root`, inside the session's shared folder."""
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return work_folder(spark, f"{job}-{digest}")
+
+
+def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.load_marketplace_tables(spark, root, _work(spark, root, "load"))
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, root, _work(spark, root, "nightly"))
+
+
+def csv_dimension_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.csv_dimension_roundtrip(spark, root, _work(spark, root, "feeds"))
+
+
+def allocate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return allocation.allocate_orders(_m(spark, root))
+
+
+def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.place_orders(spark, root, _work(spark, root, "placement"), as_of=AS_OF)
+
+
+def _order_stream(spark: SparkSession, root: str) -> OrderStreamState:
+    out = _work(spark, root, "order-stream")
+    return run_order_stream(
+        _m(spark, root), table_path(root, "order_requests"), os.path.join(out, "out"), os.path.join(out, "checkpoint")
+    )
+
+
+def stream_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _order_stream(spark, root).read_decisions(spark).orderBy("seq")
+
+
+def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _order_stream(spark, root).read_alerts(spark).orderBy("seq")
+
+
+def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
+    out = _work(spark, root, "order-upsert")
+    return run_order_upsert(
+        spark, table_path(root, "order_headers"), os.path.join(out, "changelog"), os.path.join(out, "checkpoint")
+    )

@@ -14,9 +14,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", app: str = "marketlens", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    cores: int | str = "*", app: str = "marketlens", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -36,14 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     When the setting is unset (a local run), a fresh folder is created and
-    recorded in the session so that later calls agree.
+    registered as the context's checkpoint folder so that later calls agree.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

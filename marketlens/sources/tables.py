@@ -46,6 +46,14 @@ class Marketplace:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def use_curated(self, orders: DataFrame | None = None, lines: DataFrame | None = None) -> "Marketplace":
+        """Reuse already published current orders and valued lines instead of deriving them again."""
+        if orders is not None:
+            self.__dict__["orders"] = orders
+        if lines is not None:
+            self.__dict__["lines"] = lines
+        return self
+
     # Raw tables -----------------------------------------------------------
     @property
     def categories(self) -> DataFrame:
