@@ -97,3 +97,15 @@ def sql_percent(numerator: str, denominator: str) -> str:
         f"ELSE CAST(CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * 10000 + abs({d})) // (2 * abs({d}))) "
         f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) END)"
     )
+
+
+def attach_totals(df, totals):
+    """Attach the columns of `totals`, a one-row aggregate, to every row of `df`.
+
+    Written as a broadcast equi-join on a constant key; the broadcast side is
+    a single row by construction.
+    """
+    from pyspark.sql import functions as F
+
+    key = "__one"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(totals.withColumn(key, F.lit(1))), key).drop(key)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import attach_totals
 from marketlens.sources.tables import Marketplace
 
 
@@ -60,7 +61,7 @@ def approx_top_products(m: Marketplace, share: float = 0.01, candidate_share: fl
         .agg(F.count(F.lit(1)).alias("lines_estimate"))
     )
     return (
-        counted.crossJoin(F.broadcast(total))  # one row
+        attach_totals(counted, total)
         .filter(F.col("lines_estimate") >= F.lit(share) * F.col("_all"))
         .select("product_id", "lines_estimate")
     )

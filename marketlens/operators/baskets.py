@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import money, ratio_double
+from marketlens.functions.expressions import attach_totals, money, ratio_double
 from marketlens.operators.curation import REPORT_VIEWS_SQL
 from marketlens.sources.tables import Marketplace
 
@@ -40,7 +40,7 @@ def basket_size_distribution(m: Marketplace) -> DataFrame:
     )
     dist = sizes.groupBy("lines_per_order").agg(F.count(F.lit(1)).alias("orders"))
     total = sizes.agg(F.count(F.lit(1)).alias("_all"))
-    return dist.crossJoin(F.broadcast(total)).select(  # one-row total
+    return attach_totals(dist, total).select(
         "lines_per_order", "orders", ratio_double(F.col("orders"), F.col("_all")).alias("share")
     )
 

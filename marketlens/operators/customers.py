@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.expressions import full_name, money, ratio_double, round_money, to_date
+from marketlens.functions.expressions import attach_totals, full_name, money, ratio_double, round_money, to_date
 from marketlens.functions.ranking import global_rank
 from marketlens.operators.curation import REPORT_VIEWS_SQL
 from marketlens.sources.schemas import STATUS_RETURNED
@@ -128,7 +128,7 @@ def customers_not_in_orders(m: Marketplace) -> DataFrame:
     """
     headers = m.raw("order_headers")
     any_null = headers.agg(F.max(F.col("customer_id").isNull().cast("int")).alias("_has_null"))
-    kept = customers_without_orders(m).crossJoin(F.broadcast(any_null))  # one row
+    kept = attach_totals(customers_without_orders(m), any_null)
     return kept.filter(F.coalesce(F.col("_has_null"), F.lit(0)) == 0).drop("_has_null")
 
 
@@ -296,7 +296,7 @@ def rfm_segments(m: Marketplace, as_of: dt.date | str | None = "2024-07-01") ->
         worse = F.col(col) - 1
         return F.least(F.lit(5), F.lit(1) + F.floor(worse * 5 / F.col("_n"))).cast("int")
 
-    return per.crossJoin(F.broadcast(total)).select(  # one-row total
+    return attach_totals(per, total).select(
         "customer_id", "recency_days", "frequency", "monetary",
         score("_br").alias("r_score"), score("_bf").alias("f_score"), score("_bm").alias("m_score"),
     )

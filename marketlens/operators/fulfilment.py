@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import (
+    attach_totals,
     count_if,
     exactly,
     full_name,
@@ -94,9 +95,7 @@ def payment_status_share(m: Marketplace) -> DataFrame:
     """Payments per status (NULL is a group) and their share of all payments, rounded."""
     total = m.payments.agg(F.count(F.lit(1)).alias("_all"))
     return (
-        m.payments.groupBy("payment_status")
-        .agg(F.count(F.lit(1)).alias("total_count"))
-        .crossJoin(F.broadcast(total))  # one row
+        attach_totals(m.payments.groupBy("payment_status").agg(F.count(F.lit(1)).alias("total_count")), total)
         .select("payment_status", "total_count",
                 percent_rounded(F.col("total_count"), F.col("_all")).alias("percentage_breakdown"))
     )
@@ -113,10 +112,11 @@ def order_payment_status_share(m: Marketplace) -> DataFrame:
     """Payments of known orders per status, as a share of all payments (double)."""
     total = m.payments.agg(F.count(F.lit(1)).alias("_all"))
     return (
-        m.payments.join(m.orders.select("order_id"), "order_id", "left_semi")
-        .groupBy("payment_status")
-        .agg(F.count(F.lit(1)).alias("total_cnt"))
-        .crossJoin(F.broadcast(total))  # one row
+        attach_totals(
+            m.payments.join(m.orders.select("order_id"), "order_id", "left_semi")
+            .groupBy("payment_status").agg(F.count(F.lit(1)).alias("total_cnt")),
+            total,
+        )
         .select("payment_status", "total_cnt", ratio_double(F.col("total_cnt"), F.col("_all"), 100.0).alias("percentage"))
     )
 

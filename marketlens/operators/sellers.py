@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import (
+    attach_totals,
     count_if,
     loosely,
     money,
@@ -138,9 +139,7 @@ def inactive_sellers(m: Marketplace, as_of: dt.date | str | None = "2024-07-01",
     flag = recent.agg(F.max(F.col("seller_id").isNull().cast("int")).alias("_has_null"))
     recent_ids = recent.filter(F.col("seller_id").isNotNull()).distinct()
     return (
-        m.merchants.select("seller_id", "seller_name", "origin")
-        .join(recent_ids, "seller_id", "left_anti")
-        .crossJoin(F.broadcast(flag))  # one row
+        attach_totals(m.merchants.select("seller_id", "seller_name", "origin").join(recent_ids, "seller_id", "left_anti"), flag)
         .filter(F.coalesce(F.col("_has_null"), F.lit(0)) == 0)
         .drop("_has_null")
     )

@@ -20,6 +20,7 @@ from marketlens.operators import (
     customers,
     fulfilment,
     inventory,
+    models,
     quality,
     sales,
     sellers,
@@ -330,3 +331,20 @@ def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     return run_order_upsert(
         spark, table_path(root, "order_headers"), os.path.join(out, "changelog"), os.path.join(out, "checkpoint")
     )
+
+
+# Forecasts and models ----------------------------------------------------------
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.sales_forecast(_m(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast(_m(spark, root))
+
+
+def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.return_risk_model(_m(spark, root))
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_prediction(_m(spark, root))
