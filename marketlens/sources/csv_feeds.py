@@ -26,6 +26,9 @@ from marketlens.sources.schemas import SPECS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Stand-in for a quoted empty field while parsing (a private-use character).
+_EMPTY = "\ue000"
+
 # Feed layout per table: header names in file order, where they differ from the table.
 FEED_HEADERS: dict[str, list[str]] = {
     "shoppers": ["Customer ID", "first_name", "last_name", "state"],
@@ -59,10 +62,14 @@ def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY)
         .option("enforceSchema", True)
         .csv(path)
     )
+    # A quoted empty field arrives as the sentinel; it is the empty string, not NULL.
+    for c in cols:
+        if isinstance(types[c], T.StringType):
+            df = df.withColumn(c, F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)))
     for f in spec.schema.fields:
         if f.name not in cols:
             df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
