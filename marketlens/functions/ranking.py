@@ -4,7 +4,8 @@
 reports that rank all customers or products use `global_rank` instead:
 
 1. Aggregate the ranked column to its distinct values with their row counts
-   (partial aggregation, so a value held by a third of all rows costs nothing).
+   (partial aggregation, so a value held by a third of all rows costs nothing)
+   and keep that table, which every later step reads.
 2. Cut the distinct values into value ranges at approximate quantiles; equal
    values always land in the same range because the range is a function of
    the value.
@@ -18,9 +19,11 @@ The result equals `rank()` / `dense_rank()` over the whole table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 # Target number of distinct values per range; sets the number of ranges.
 VALUES_PER_RANGE = 500_000
 
@@ -38,7 +41,10 @@ def global_rank(
     `dense` selects dense_rank semantics; otherwise ties leave gaps.  NULL
     values share one rank, first or last as `nulls_first` says.
     """
-    values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Kept (memory, spilling to disk) so the count, the cut points and the
+    # ranking below read it instead of recomputing the input; a lost block is
+    # recomputed from lineage.
+    values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
 
     n_values = values.filter(F.col(value).isNotNull()).count()
     n_ranges = max(1, -(-n_values // VALUES_PER_RANGE))
