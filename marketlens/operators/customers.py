@@ -110,7 +110,8 @@ GROUP BY s.customer_id, full_name HAVING count(*) > 5
 
 def customers_without_orders(m: Marketplace) -> DataFrame:
     """Shoppers whose customer_id appears in no order header (any version)."""
-    ordering = m.raw("order_headers").select("customer_id").filter(F.col("customer_id").isNotNull())
+    # De-duplicated first: map-side aggregation collapses a hot guest account before the shuffle.
+    ordering = m.raw("order_headers").select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return m.shoppers.join(ordering, "customer_id", "left_anti")
 
 

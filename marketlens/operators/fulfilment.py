@@ -199,7 +199,7 @@ SELECT * FROM k WHERE issue IS NOT NULL
 
 def orders_without_payment(m: Marketplace) -> DataFrame:
     """Current orders with no payment record at all."""
-    paid_orders = m.payments.select("order_id").filter(F.col("order_id").isNotNull())
+    paid_orders = m.payments.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return m.orders.join(paid_orders, "order_id", "left_anti").select(
         "order_id", "order_date", "customer_id", "seller_id", "order_status"
     )

@@ -43,7 +43,7 @@ def foreign_key_violations(m: Marketplace) -> DataFrame:
             m.raw(child).filter(F.col(column).isNotNull())
             .groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
         )
-        parents = m.raw(parent).select(F.col(parent_key).alias(column))
+        parents = m.raw(parent).select(F.col(parent_key).alias(column)).distinct()
         orphans = values.join(parents, column, "left_anti")
         frames.append(
             orphans.select(
