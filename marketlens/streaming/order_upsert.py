@@ -1,55 +1,36 @@
 """Merging arriving order header versions into a curated orders table.
 
-The stream is keyed by order_id.  `applyInPandasWithState` keeps, per
-order, the `updated_at` of the version currently stored (no timeout: an
-order can be revised at any time).  An arriving version is accepted only
-when it is strictly newer; late, stale or repeated rows change nothing.
-Accepted versions go to a checkpointed Parquet sink, the table's change log;
-the curated table is the last accepted version of each order, which
-`curated_orders` reads and `compact` materialises.
-
-Because state and sink commit with the micro-batch, a restart from the
-checkpoint neither loses nor re-applies a version, whatever the batch split.
+Each micro-batch is reduced to its newest version per order (the same
+keep-latest step as `current_orders`), then compared with the newest
+`updated_at` already accepted for those orders.  Only strictly newer
+versions are accepted; late, stale or repeated rows change nothing.
+Accepted versions form the table's change log, versioned by micro-batch:
+
+    <changelog>/batch_id=N   versions accepted from batch N
+
+Batch N reads only versions below N and overwrites only its own folder, so
+a batch replayed after a restart from the checkpoint yields the same rows:
+nothing is lost or applied twice, whatever the batch split.  The curated
+table is the last accepted version of each order; `curated_orders` reads
+it and `compact` materialises it.  Everything runs as Spark joins and
+aggregations, with no per-order Python.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.operators.curation import current_orders
-from marketlens.streaming.order_stream import stream_path
 from marketlens.sources.schemas import ORDER_HEADERS
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marketlens.streaming.order_stream import stream_path
 
 _COLUMNS = [f.name for f in ORDER_HEADERS.schema.fields]
-_OUT_SCHEMA = "order_id bigint, order_date date, customer_id bigint, seller_id bigint, order_status string, updated_at timestamp_ntz"
-_STATE_SCHEMA = "updated_at timestamp_ntz"
-
-
-def _accept_newer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the newest arriving version of one order if it beats the stored one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    # Newest first; copies sharing updated_at are resolved like the batch reduction.
-    rows = rows.sort_values(
-        ["updated_at", "order_date", "customer_id", "seller_id", "order_status"],
-        ascending=[False, True, True, True, True],
-        na_position="last",
-        kind="mergesort",
-    )
-    best = rows.iloc[[0]]
-    stored = state.get[0] if state.exists else None
-    if stored is None or best["updated_at"].iloc[0] > pd.Timestamp(stored):
-        state.update((best["updated_at"].iloc[0].to_pydatetime(),))
-        yield best[_COLUMNS]
+_LOG_SCHEMA = T.StructType(ORDER_HEADERS.schema.fields + [T.StructField("batch_id", T.IntegerType(), True)])
 
 
 def header_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,16 +40,35 @@ def header_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(stream_path(path))
 
 
+def _read_log(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    return spark.read.schema(_LOG_SCHEMA).parquet(changelog_dir)
+
+
+def _merge_batch(changelog_dir: str, batch: DataFrame, batch_id: int) -> None:
+    spark = batch.sparkSession
+    newest = current_orders(batch.select(*_COLUMNS))
+    stored = (
+        _read_log(spark, changelog_dir)
+        .filter(F.col("batch_id") < batch_id)
+        .join(newest.select("order_id"), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.max("updated_at").alias("_stored_at"))
+    )
+    accepted = newest.join(stored, "order_id", "left").filter(
+        F.col("_stored_at").isNull() | (F.col("updated_at") > F.col("_stored_at"))
+    )
+    accepted.select(*_COLUMNS).write.mode("overwrite").parquet(os.path.join(changelog_dir, f"batch_id={batch_id}"))
+
+
 def start_order_upsert(headers: DataFrame, changelog_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start merging the streaming DataFrame `headers`; accepted versions go to `changelog_dir`."""
-    accepted = headers.groupBy("order_id").applyInPandasWithState(
-        _accept_newer, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    spark = headers.sparkSession
+    # An empty version -1 makes the log readable before the first batch; rewriting it is harmless.
+    spark.createDataFrame([], ORDER_HEADERS.schema).write.mode("overwrite").parquet(
+        os.path.join(changelog_dir, "batch_id=-1")
     )
-    writer = (
-        accepted.writeStream.format("parquet")
-        .option("path", changelog_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+    writer = headers.writeStream.foreachBatch(lambda df, bid: _merge_batch(changelog_dir, df, bid)).option(
+        "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -76,7 +76,7 @@ def start_order_upsert(headers: DataFrame, changelog_dir: str, checkpoint_dir: s
 
 def curated_orders(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The curated orders table: the last accepted version of each order."""
-    return current_orders(spark.read.schema(ORDER_HEADERS.schema).parquet(changelog_dir))
+    return current_orders(_read_log(spark, changelog_dir).select(*_COLUMNS))
 
 
 def compact(spark: SparkSession, changelog_dir: str, table_dir: str) -> DataFrame:
