@@ -73,7 +73,10 @@ def product_pairs_bought_together(m: Marketplace, min_orders: int = 5) -> DataFr
         return m.spark.createDataFrame([], "product_a bigint, product_b bigint, orders_together bigint, lift double")
     # Support as a fraction, set half an order below the bound so rounding cannot drop it.
     support = (min_orders - 0.5) / n_orders
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, 1e-12)), minConfidence=1.0).fit(baskets)
+    partitions = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(
+        itemsCol="items", minSupport=min(1.0, max(support, 1e-12)), minConfidence=1.0, numPartitions=partitions
+    ).fit(baskets)
     itemsets = model.freqItemsets
     singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("freq").alias("_n"))
     pairs = itemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
