@@ -329,7 +329,8 @@ def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
 def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     out = _work(spark, root, "order-upsert")
     return run_order_upsert(
-        spark, table_path(root, "order_headers"), os.path.join(out, "changelog"), os.path.join(out, "checkpoint")
+        spark, table_path(root, "order_headers"), os.path.join(out, "changelog"), os.path.join(out, "checkpoint"),
+        table_dir=os.path.join(out, "orders"),
     )
 
 

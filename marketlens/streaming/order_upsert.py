@@ -86,8 +86,13 @@ def compact(spark: SparkSession, changelog_dir: str, table_dir: str) -> DataFram
 
 
 def run_order_upsert(spark: SparkSession, source: str, changelog_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Merge every header version available under `source`, then return the curated table."""
+                     files_per_batch: int | None = None, table_dir: str | None = None) -> DataFrame:
+    """Merge every header version available under `source`, then return the curated table.
+
+    With `table_dir`, the curated table is also materialised there (replacing it).
+    """
     q = start_order_upsert(header_stream(spark, source, files_per_batch), changelog_dir, checkpoint_dir)
     q.awaitTermination()
+    if table_dir:
+        return compact(spark, changelog_dir, table_dir)
     return curated_orders(spark, changelog_dir)

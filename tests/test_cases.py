@@ -1,4 +1,7 @@
-"""Hand-computed cases: NULLs, ties, thresholds and fan-out on tiny tables built here."""
+"""Hand-computed cases: NULLs, ties, thresholds and fan-out on tiny tables built here.
+
+Every name, address and amount below is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -21,7 +21,9 @@ from marketlens.streaming.order_upsert import run_order_upsert
 
 def brute_force_allocation(root):
     """Plain sequential loop over the requests, as one call after another would decide them."""
-    rd = lambda t: pd.read_parquet(os.path.join(root, f"{t}.parquet"))
+    def rd(table):
+        return pd.read_parquet(os.path.join(root, f"{table}.parquet"))
+
     req = rd("order_requests").sort_values("seq")
     stored_orders = set(rd("order_headers").order_id.dropna())
     stored_items = set(rd("order_lines").order_item_id.dropna())
