@@ -321,3 +321,32 @@ SELECT customer_id, recency_days, frequency, monetary,
        CAST(least(5, 1 + (5 * bm) // n) AS INTEGER) AS m_score
 FROM r
 """
+
+
+def repeat_purchase_interval(m: Marketplace) -> DataFrame:
+    """How often each customer comes back: orders, first and last order day, mean days between orders.
+
+    The mean gap between consecutive orders telescopes to
+    (last − first) ÷ (orders − 1), so it is one aggregation per customer
+    with no per-customer sort; NULL for a single order.
+    """
+    per = m.orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return per.withColumn(
+        "avg_days_between_orders",
+        F.when(
+            F.col("orders") > 1,
+            F.datediff("last_order_date", "first_order_date").cast("double") / (F.col("orders") - 1).cast("double"),
+        ),
+    )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = REPORT_VIEWS_SQL + """
+SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CASE WHEN count(*) > 1 THEN CAST(max(order_date) - min(order_date) AS DOUBLE) / (count(*) - 1) END
+         AS avg_days_between_orders
+FROM cur_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

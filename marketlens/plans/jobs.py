@@ -349,3 +349,11 @@ def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_prediction(_m(spark, root))
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    return customers.repeat_purchase_interval(_m(spark, root))
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    return sales.category_price_bands(_m(spark, root))
