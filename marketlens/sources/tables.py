@@ -104,3 +104,34 @@ class Marketplace:
         from marketlens.operators.curation import order_line_totals
 
         return order_line_totals(self.raw("order_lines"))
+
+
+# Column defaults applied when rows are appended without them.
+COLUMN_DEFAULTS: dict[tuple[str, str], str] = {("shoppers", "address"): "xxxx"}
+
+
+def create_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
+    """Create empty, typed tables under `root`; an existing table is never replaced."""
+    from marketlens.sources.schemas import MODEL_TABLES
+
+    for spec in MODEL_TABLES:
+        if names is None or spec.name in names:
+            spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(table_path(root, spec.name))
+
+
+def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """`table` followed by `rows`, matched by column name.
+
+    Columns `rows` lacks take their declared default, or NULL; the result has
+    the table's declared schema.
+    """
+    from pyspark.sql import functions as F
+
+    spec = SPECS[name]
+    filled = rows
+    for f in spec.schema.fields:
+        if f.name not in rows.columns:
+            default = COLUMN_DEFAULTS.get((name, f.name))
+            filled = filled.withColumn(f.name, F.lit(default).cast(f.dataType))
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    return table.select(*cols).unionByName(filled.select(*cols))

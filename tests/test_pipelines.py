@@ -157,3 +157,19 @@ def test_nightly_refresh_counts_match_reports(spark, small_root, scratch):
     for name in ("top_products", "payment_status_share", "customers_without_orders", "shipping_delay_details"):
         assert counts[name] == refresh.REPORTS[name](m).count(), name
         assert os.path.isdir(os.path.join(scratch, "reports", name))
+
+
+def test_create_tables_never_replaces_and_append_fills_defaults(spark, scratch):
+    from marketlens.sources.tables import append_rows, create_tables
+
+    create_tables(spark, scratch, ["shoppers"])
+    empty = read_table(spark, scratch, "shoppers")
+    assert empty.count() == 0
+    try:
+        create_tables(spark, scratch, ["shoppers"])
+        raise AssertionError("an existing table was replaced")
+    except Exception as err:  # Spark refuses to overwrite the existing folder
+        assert "already exists" in str(err).lower() or "path_already_exists" in str(err).lower()
+    rows = spark.createDataFrame([(7, "Ana", "Bo")], "customer_id bigint, first_name string, last_name string")
+    got = append_rows(empty, rows, "shoppers").collect()
+    assert [tuple(r) for r in got] == [(7, "Ana", "Bo", None, "xxxx")]
