@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
+import time
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -59,12 +61,24 @@ def test_allocation_equals_sequential_loop(spark, small_root, odd_root):
         assert got == brute_force_allocation(root)
 
 
+_arrivals = itertools.count(int(time.time()) - 86_400, 2)
+
+
 def _split_into_files(table, folder, parts):
+    """Writes `table` as `parts` files that arrive in order.
+
+    The file source takes files by modification time, which is kept in
+    milliseconds; files written in the same millisecond would arrive in any
+    order, so each file gets its own, later, time.
+    """
     os.makedirs(folder, exist_ok=True)
     n = table.num_rows
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     for i in range(parts):
-        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), path)
+        t = next(_arrivals)
+        os.utime(path, (t, t))
 
 
 def test_stream_equals_batch_across_batches_and_restart(spark, small_root, scratch):
