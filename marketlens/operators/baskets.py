@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,9 @@ def product_pairs_bought_together(m: Marketplace, min_orders: int = 5) -> DataFr
         .groupBy("order_id")
         .agg(F.array_distinct(F.collect_list("product_id")).alias("items"))
     )
+    # Kept (memory, spilling to disk): the count, the item pass and the mining
+    # all read the baskets, which otherwise re-derive current orders each time.
+    baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
     n_orders = baskets.count()
     if n_orders == 0:
         return m.spark.createDataFrame([], "product_a bigint, product_b bigint, orders_together bigint, lift double")
@@ -77,7 +81,9 @@ def product_pairs_bought_together(m: Marketplace, min_orders: int = 5) -> DataFr
     model = FPGrowth(
         itemsCol="items", minSupport=min(1.0, max(support, 1e-12)), minConfidence=1.0, numPartitions=partitions
     ).fit(baskets)
-    itemsets = model.freqItemsets
+    # The mined itemsets are a lazy view of the mining job; kept so that the
+    # single items and the pairs below come from one run of it.
+    itemsets = model.freqItemsets.filter(F.size("items") <= 2).persist(StorageLevel.MEMORY_AND_DISK)
     singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("freq").alias("_n"))
     pairs = itemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
         F.least(F.col("items")[0], F.col("items")[1]).alias("product_a"),
