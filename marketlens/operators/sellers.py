@@ -241,3 +241,43 @@ SELECT ps.seller_id, m.seller_name, orders, lines, revenue, cancelled_orders, re
        returned_orders / CAST(orders AS DOUBLE) AS return_rate, sh.avg_ship_days
 FROM ps JOIN merchants m ON ps.seller_id = m.seller_id LEFT JOIN sh ON ps.seller_id = sh.seller_id
 """
+
+
+def seller_return_reasons(m: Marketplace) -> DataFrame:
+    """Returned shipments per seller, provider and delivery status, with each group's share of the seller's returns.
+
+    A return recorded on a shipment the carrier marked 'Lost' or 'In Transit'
+    points at the carrier; one marked 'Delivered' points at the product or
+    the seller.  Shipments count when they have a return date and belong to
+    a current order; the seller is that order's.  Groups are aggregated
+    before seller names are attached, and the share is a window over the few
+    groups of one seller, never over its shipments.
+    """
+    groups = (
+        m.shipments.filter(F.col("return_date").isNotNull())
+        .select("order_id", "shipping_providers", "delivery_status")
+        .join(m.orders.select("order_id", "seller_id"), "order_id")
+        .groupBy("seller_id", "shipping_providers", "delivery_status")
+        .agg(F.count(F.lit(1)).alias("returned_shipments"))
+    )
+    per_seller = Window.partitionBy("seller_id")
+    shares = groups.withColumn(
+        "seller_share", ratio_double(F.col("returned_shipments"), F.sum("returned_shipments").over(per_seller))
+    )
+    return shares.join(m.merchants.select("seller_id", "seller_name"), "seller_id", "left").select(
+        "seller_id", "seller_name", "shipping_providers", "delivery_status", "returned_shipments", "seller_share"
+    )
+
+
+SELLER_RETURN_REASONS_SQL = REPORT_VIEWS_SQL + """
+, g AS (
+  SELECT o.seller_id, sp.shipping_providers, sp.delivery_status, count(*) AS returned_shipments
+  FROM shipments sp JOIN cur_orders o ON sp.order_id = o.order_id
+  WHERE sp.return_date IS NOT NULL
+  GROUP BY o.seller_id, sp.shipping_providers, sp.delivery_status),
+s AS (
+  SELECT *, returned_shipments / CAST(sum(returned_shipments) OVER (PARTITION BY seller_id) AS DOUBLE) AS seller_share
+  FROM g)
+SELECT s.seller_id, m.seller_name, s.shipping_providers, s.delivery_status, s.returned_shipments, s.seller_share
+FROM s LEFT JOIN merchants m ON s.seller_id = m.seller_id
+"""

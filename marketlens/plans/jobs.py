@@ -357,3 +357,7 @@ def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
     return sales.category_price_bands(_m(spark, root))
+
+
+def seller_return_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_return_reasons(_m(spark, root))

@@ -281,3 +281,36 @@ def test_low_stock_alert_fires_on_crossing_only(spark):
                order_requests=_requests(1, 2, 1, -5, 4))
     alerts = allocation.low_stock_alerts_from(allocation.decide(m, m.order_requests)).collect()
     assert [(a.seq, a.level_before, a.level_after) for a in alerts] == [(2, 11, 9), (5, 13, 9)]
+
+
+def test_seller_return_reasons_split_by_status_and_share_per_seller(spark):
+    heads = [
+        header(1, seller=1), header(2, seller=1), header(3, seller=1), header(4, seller=2),
+        # Order 5 moved from seller 1 to seller 2; only its latest version counts.
+        header(5, seller=1), header(5, seller=2, at=T0 + dt.timedelta(hours=1)),
+    ]
+    ships = [
+        (1, 1, d("2024-01-11"), d("2024-01-20"), "P", "Delivered"),
+        (2, 2, d("2024-01-11"), d("2024-01-21"), "P", "Delivered"),
+        (3, 3, d("2024-01-11"), d("2024-01-22"), "Q", "Lost"),
+        (4, 3, d("2024-01-12"), None, "Q", "Delivered"),
+        (5, 4, d("2024-01-11"), d("2024-01-25"), "P", "Returned"),
+        (6, 5, d("2024-01-11"), d("2024-01-25"), None, "Returned"),
+        (7, 99, d("2024-01-11"), d("2024-01-25"), "P", "Returned"),
+    ]
+    # The merchant row of seller 2 is stored twice: names repeat its groups as the raw table
+    # does, but its shares are taken before names are attached and do not halve.
+    merchants = [(1, "Seller One", None), (2, "Seller Two", None), (2, "Seller Two", None)]
+    m = bundle(spark, order_headers=heads, shipments=ships, merchants=merchants)
+    got = sorted((
+        (r.seller_id, r.seller_name, r.shipping_providers, r.delivery_status, r.returned_shipments, round(r.seller_share, 6))
+        for r in sellers.seller_return_reasons(m).collect()
+    ), key=str)
+    assert got == sorted([
+        (1, "Seller One", "P", "Delivered", 2, round(2 / 3, 6)),
+        (1, "Seller One", "Q", "Lost", 1, round(1 / 3, 6)),
+        (2, "Seller Two", "P", "Returned", 1, 0.5),
+        (2, "Seller Two", "P", "Returned", 1, 0.5),
+        (2, "Seller Two", None, "Returned", 1, 0.5),
+        (2, "Seller Two", None, "Returned", 1, 0.5),
+    ], key=str)
