@@ -361,3 +361,50 @@ FROM shipments sp JOIN cur_orders o ON sp.order_id = o.order_id
 WHERE sp.shipping_date IS NOT NULL
 GROUP BY sp.shipping_providers
 """
+
+
+def paid_to_shipped_days(m: Marketplace) -> DataFrame:
+    """Per provider: how long shipments of paid orders wait after payment.
+
+    An order's payment date is its earliest dated payment whose status says
+    the payment succeeded (case and surrounding spaces ignored).  Every
+    shipment with a shipping date of a current, paid order counts: the mean
+    and largest number of days from payment to shipping, and how many were
+    shipped before the payment arrived.  Payments are reduced to one row per
+    order before the join, so an order paid in many parts costs one row.
+    """
+    paid = (
+        m.payments.filter(loosely("payment_status", PAYMENT_SUCCEEDED) & F.col("payment_date").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("payment_date").alias("_paid"))
+    )
+    days = F.datediff("shipping_date", "_paid")
+    return (
+        m.shipments.filter(F.col("shipping_date").isNotNull())
+        .select("order_id", "shipping_providers", "shipping_date")
+        .join(m.orders.select("order_id"), "order_id", "left_semi")
+        .join(paid, "order_id")
+        .groupBy("shipping_providers")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.avg(days.cast("double")).alias("avg_days_paid_to_shipped"),
+            F.max(days).alias("max_days_paid_to_shipped"),
+            count_if(days < 0).alias("shipped_before_payment"),
+        )
+    )
+
+
+PAID_TO_SHIPPED_DAYS_SQL = REPORT_VIEWS_SQL + f"""
+, paid AS (
+  SELECT order_id, min(payment_date) AS paid
+  FROM payments
+  WHERE lower(trim(payment_status)) = '{PAYMENT_SUCCEEDED.lower()}' AND payment_date IS NOT NULL
+  GROUP BY order_id)
+SELECT sp.shipping_providers, count(*) AS shipments,
+       avg(CAST(sp.shipping_date - p.paid AS DOUBLE)) AS avg_days_paid_to_shipped,
+       max(CAST(sp.shipping_date - p.paid AS INTEGER)) AS max_days_paid_to_shipped,
+       count(CASE WHEN sp.shipping_date < p.paid THEN 1 END) AS shipped_before_payment
+FROM shipments sp JOIN paid p ON sp.order_id = p.order_id
+WHERE sp.shipping_date IS NOT NULL AND sp.order_id IN (SELECT order_id FROM cur_orders)
+GROUP BY sp.shipping_providers
+"""

@@ -361,3 +361,7 @@ def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_return_reasons(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_return_reasons(_m(spark, root))
+
+
+def paid_to_shipped_days(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.paid_to_shipped_days(_m(spark, root))

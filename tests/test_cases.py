@@ -314,3 +314,27 @@ def test_seller_return_reasons_split_by_status_and_share_per_seller(spark):
         (2, "Seller Two", None, "Returned", 1, 0.5),
         (2, "Seller Two", None, "Returned", 1, 0.5),
     ], key=str)
+
+
+def test_paid_to_shipped_days_uses_first_successful_payment(spark):
+    heads = [header(i) for i in (1, 2, 3, 4)]
+    pays = [
+        (1, 1, d("2024-01-05"), "Payment Failed"),
+        (2, 1, d("2024-01-12"), "Payment Successed"),
+        (3, 1, d("2024-01-10"), "Payment Successed"),
+        (4, 2, d("2024-01-15"), "PAYMENT SUCCESSED "),
+        (5, 3, d("2024-01-10"), "Pending"),
+        (6, 4, d("2024-01-10"), "Payment Successed"),
+        (7, 5, d("2024-01-10"), "Payment Successed"),
+        (8, 2, None, "Payment Successed"),
+    ]
+    ships = [
+        (1, 1, d("2024-01-13"), None, "P", "Delivered"),
+        (2, 2, d("2024-01-14"), None, "P", "Delivered"),
+        (3, 3, d("2024-01-14"), None, "P", "Delivered"),
+        (4, 4, None, None, "P", "In Transit"),
+        (5, 5, d("2024-01-20"), None, "Q", "Delivered"),
+    ]
+    m = bundle(spark, order_headers=heads, payments=pays, shipments=ships)
+    rows = fulfilment.paid_to_shipped_days(m).collect()
+    assert [tuple(r) for r in rows] == [("P", 2, 1.0, 3, 1)]
