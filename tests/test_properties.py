@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlens.functions.ranking import global_rank
-from marketlens.operators import allocation
+from marketlens.operators import allocation, sellers
 
 T0 = dt.datetime(2024, 7, 1, 9, 0)
 DAY = dt.date(2024, 6, 1)
@@ -75,3 +75,38 @@ def test_global_rank_equals_window_rank(spark, values):
         ours = global_rank(df, "v", out="r", dense=dense, descending=False, nulls_first=False).select("k", "r")
         ref = df.select("k", fn().over(w).alias("r"))
         assert sorted(ours.collect()) == sorted(ref.collect())
+
+
+shipment = st.tuples(
+    st.integers(1, 6),                                            # order id: 6 has no header
+    st.booleans(),                                                # returned?
+    st.one_of(st.none(), st.sampled_from(["P", "Q"])),            # provider
+    st.one_of(st.none(), st.sampled_from(["Delivered", "Lost", "Returned"])),
+)
+
+
+@SETTINGS
+@given(
+    sellers_of=st.lists(st.one_of(st.none(), st.integers(1, 3)), min_size=5, max_size=5),
+    ships=st.lists(shipment, max_size=15),
+)
+def test_seller_return_shares_add_up(spark, sellers_of, ships):
+    heads = [(oid, DAY, 1, seller, "Completed", T0) for oid, seller in enumerate(sellers_of, start=1)]
+    rows = [
+        (i, oid, DAY, DAY if returned else None, provider, status)
+        for i, (oid, returned, provider, status) in enumerate(ships, start=1)
+    ]
+    m = bundle(spark, order_headers=heads, shipments=rows, merchants=[(1, "S1", None), (2, "S2", None)])
+    got = sellers.seller_return_reasons(m).collect()
+    seller_of = dict(enumerate(sellers_of, start=1))
+    want = {}
+    for oid, returned, _, _ in ships:
+        if returned and oid in seller_of:
+            want[seller_of[oid]] = want.get(seller_of[oid], 0) + 1
+    counted, shares = {}, {}
+    for r in got:
+        counted[r.seller_id] = counted.get(r.seller_id, 0) + r.returned_shipments
+        shares[r.seller_id] = shares.get(r.seller_id, 0.0) + r.seller_share
+    assert counted == want
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+
