@@ -61,6 +61,14 @@ def test_allocation_equals_sequential_loop(spark, small_root, odd_root):
         assert got == brute_force_allocation(root)
 
 
+def test_allocation_in_runs_equals_sequential_loop(spark, small_root, odd_root, monkeypatch):
+    # Every product's requests take the vectorised run fold, however few.
+    monkeypatch.setattr(allocation, "RUN_FOLD_MIN_ROWS", 1)
+    for root in (small_root, odd_root):
+        got = {r.seq: r.outcome for r in allocation.allocate_orders(Marketplace(spark, root)).collect()}
+        assert got == brute_force_allocation(root)
+
+
 _arrivals = itertools.count(int(time.time()) - 86_400, 2)
 
 

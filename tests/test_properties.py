@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from helpers import bundle, money
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -110,3 +111,21 @@ def test_seller_return_shares_add_up(spark, sellers_of, ships):
     assert counted == want
     assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
 
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    quantities=st.lists(st.one_of(st.none(), st.integers(-3, 15)), min_size=1, max_size=300),
+    top=st.integers(-5, 300),
+    spread=st.integers(0, 10),
+)
+def test_run_fold_equals_row_fold(quantities, top, spread):
+    qnull = np.array([q is None for q in quantities])
+    qv = np.array([0 if q is None else q for q in quantities], dtype="int64")
+    results = []
+    for fold in (allocation._fold_rows, allocation._fold_runs):
+        n = len(quantities)
+        placed, lb, la = np.zeros(n, dtype=bool), np.zeros(n, dtype="int64"), np.zeros(n, dtype="int64")
+        state = fold(qv, qnull, top, top - spread, placed, lb, la, 0, n)
+        results.append((placed.tolist(), lb[placed].tolist(), la[placed].tolist(), state))
+    assert results[0] == results[1]
