@@ -281,3 +281,33 @@ s AS (
 SELECT s.seller_id, m.seller_name, s.shipping_providers, s.delivery_status, s.returned_shipments, s.seller_share
 FROM s LEFT JOIN merchants m ON s.seller_id = m.seller_id
 """
+
+
+def seller_ship_on_time_monthly(m: Marketplace, within_days: int = 3) -> DataFrame:
+    """Per seller and order month: shipments sent, those sent within `within_days` days of the order, and their share.
+
+    Shipments count when they have a shipping date and belong to a current
+    order; the month is the order's.  One aggregation over the joined
+    shipments, partial per map task, so a seller with a large share of
+    shipments costs one row per task before the shuffle.
+    """
+    days = F.datediff("shipping_date", "order_date")
+    return (
+        m.shipments.filter(F.col("shipping_date").isNotNull())
+        .select("order_id", "shipping_date")
+        .join(m.orders.select("order_id", "seller_id", "order_date"), "order_id")
+        .groupBy("seller_id", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("shipments"), count_if(days <= within_days).alias("on_time_shipments"))
+        .withColumn("on_time_share", ratio_double(F.col("on_time_shipments"), F.col("shipments")))
+    )
+
+
+SELLER_SHIP_ON_TIME_MONTHLY_SQL = REPORT_VIEWS_SQL + """
+SELECT o.seller_id, CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+       count(*) AS shipments,
+       count(CASE WHEN sp.shipping_date - o.order_date <= 3 THEN 1 END) AS on_time_shipments,
+       count(CASE WHEN sp.shipping_date - o.order_date <= 3 THEN 1 END) / CAST(count(*) AS DOUBLE) AS on_time_share
+FROM shipments sp JOIN cur_orders o ON sp.order_id = o.order_id
+WHERE sp.shipping_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""

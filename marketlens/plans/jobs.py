@@ -365,3 +365,7 @@ def seller_return_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_to_shipped_days(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.paid_to_shipped_days(_m(spark, root))
+
+
+def seller_ship_on_time_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return sellers.seller_ship_on_time_monthly(_m(spark, root))

@@ -338,3 +338,32 @@ def test_paid_to_shipped_days_uses_first_successful_payment(spark):
     m = bundle(spark, order_headers=heads, payments=pays, shipments=ships)
     rows = fulfilment.paid_to_shipped_days(m).collect()
     assert [tuple(r) for r in rows] == [("P", 2, 1.0, 3, 1)]
+
+
+def test_seller_ship_on_time_monthly_counts_three_days_as_on_time(spark):
+    heads = [
+        header(1, "2024-01-10", seller=1), header(2, "2024-02-01", seller=1), header(3, "2024-01-05", seller=None),
+        header(4, "2024-01-10", seller=2),
+        # Order 5 moved from seller 2 to seller 1; only its latest version counts.
+        header(5, "2024-01-10", seller=2), header(5, "2024-01-10", seller=1, at=T0 + dt.timedelta(hours=1)),
+    ]
+    ships = [
+        (1, 1, d("2024-01-13"), None, "P", "Delivered"),
+        (2, 1, d("2024-01-14"), None, "P", "Delivered"),
+        (3, 2, d("2024-02-01"), None, "P", "Delivered"),
+        (4, 3, d("2024-01-20"), None, "P", "Delivered"),
+        (5, 4, None, None, "P", "In Transit"),
+        (6, 9, d("2024-01-11"), None, "P", "Delivered"),
+        (7, 5, d("2024-01-11"), None, "P", "Delivered"),
+    ]
+    m = bundle(spark, order_headers=heads, shipments=ships)
+    got = sorted(
+        ((r.seller_id, r.year, r.month, r.shipments, r.on_time_shipments, round(r.on_time_share, 6))
+         for r in sellers.seller_ship_on_time_monthly(m).collect()),
+        key=str,
+    )
+    assert got == sorted([
+        (1, 2024, 1, 3, 2, round(2 / 3, 6)),
+        (1, 2024, 2, 1, 1, 1.0),
+        (None, 2024, 1, 1, 0, 0.0),
+    ], key=str)
