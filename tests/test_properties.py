@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlens.functions.ranking import global_rank
-from marketlens.operators import allocation, sellers
+from marketlens.operators import allocation, fulfilment, sellers
 
 T0 = dt.datetime(2024, 7, 1, 9, 0)
 DAY = dt.date(2024, 6, 1)
@@ -129,3 +129,40 @@ def test_run_fold_equals_row_fold(quantities, top, spread):
         state = fold(qv, qnull, top, top - spread, placed, lb, la, 0, n)
         results.append((placed.tolist(), lb[placed].tolist(), la[placed].tolist(), state))
     assert results[0] == results[1]
+
+
+payment = st.tuples(
+    st.integers(1, 5),                                                          # order id: 5 has no header
+    st.one_of(st.none(), st.integers(0, 20)),                                   # payment day
+    st.one_of(st.none(), st.sampled_from(["Payment Successed", " payment successed", "Payment Failed"])),
+)
+shipped = st.tuples(st.integers(1, 5), st.one_of(st.none(), st.integers(0, 20)), st.sampled_from(["P", "Q"]))
+
+
+@SETTINGS
+@given(pays=st.lists(payment, max_size=12), ships=st.lists(shipped, max_size=12))
+def test_paid_to_shipped_days_equals_loop(spark, pays, ships):
+    heads = [(oid, DAY, 1, 1, "Completed", T0) for oid in range(1, 5)]
+    pay_rows = [
+        (i, oid, None if day is None else DAY + dt.timedelta(days=day), status)
+        for i, (oid, day, status) in enumerate(pays, start=1)
+    ]
+    ship_rows = [
+        (i, oid, None if day is None else DAY + dt.timedelta(days=day), None, provider, "Delivered")
+        for i, (oid, day, provider) in enumerate(ships, start=1)
+    ]
+    m = bundle(spark, order_headers=heads, payments=pay_rows, shipments=ship_rows)
+    got = {r.shipping_providers: tuple(r)[1:] for r in fulfilment.paid_to_shipped_days(m).collect()}
+    paid = {}
+    for oid, day, status in pays:
+        if day is not None and status is not None and status.strip().lower() == "payment successed":
+            paid[oid] = min(paid.get(oid, day), day)
+    waits = {}
+    for oid, day, provider in ships:
+        if day is not None and oid in paid and oid <= 4:
+            waits.setdefault(provider, []).append(day - paid[oid])
+    want = {p: (len(w), sum(w) / len(w), max(w), sum(x < 0 for x in w)) for p, w in waits.items()}
+    assert {p: (v[0], round(v[1], 9), v[2], v[3]) for p, v in got.items()} == {
+        p: (v[0], round(v[1], 9), v[2], v[3]) for p, v in want.items()
+    }
+
