@@ -166,3 +166,29 @@ def test_paid_to_shipped_days_equals_loop(spark, pays, ships):
         p: (v[0], round(v[1], 9), v[2], v[3]) for p, v in want.items()
     }
 
+
+
+@SETTINGS
+@given(
+    orders=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 2)), st.integers(0, 60)), min_size=4, max_size=4),
+    ships=st.lists(st.tuples(st.integers(1, 5), st.one_of(st.none(), st.integers(0, 70))), max_size=12),
+)
+def test_seller_ship_on_time_monthly_equals_loop(spark, orders, ships):
+    placed = {oid: (seller, DAY + dt.timedelta(days=day)) for oid, (seller, day) in enumerate(orders, start=1)}
+    heads = [(oid, when, 1, seller, "Completed", T0) for oid, (seller, when) in placed.items()]
+    ship_rows = [
+        (i, oid, None if day is None else DAY + dt.timedelta(days=day), None, "P", "Delivered")
+        for i, (oid, day) in enumerate(ships, start=1)
+    ]
+    m = bundle(spark, order_headers=heads, shipments=ship_rows)
+    got = {(r.seller_id, r.year, r.month): (r.shipments, r.on_time_shipments)
+           for r in sellers.seller_ship_on_time_monthly(m).collect()}
+    want = {}
+    for oid, day in ships:
+        if day is None or oid not in placed:
+            continue
+        seller, when = placed[oid]
+        key = (seller, when.year, when.month)
+        n, on_time = want.get(key, (0, 0))
+        want[key] = (n + 1, on_time + ((DAY + dt.timedelta(days=day) - when).days <= 3))
+    assert got == want
