@@ -101,7 +101,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     placed = docs.select("doc_id", text.alias("text")).withColumn("place", F.xxhash64("doc_id", "text"))
     previous = previous_documents(placed.select("place", "doc_id", F.length("text").alias("n_chars")))
 
-    once = placed.withColumn("copy", F.row_number().over(Window.partitionBy("place").orderBy("place"))).filter("copy = 1")
+    # The same columns in the same partitions as below, so that texts are shuffled once for both.
+    upto = Window.partitionBy("place").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    once = placed.withColumn("copies", F.count("place").over(upto)).filter("copies = 1")
     lent = once.join(previous, "place").select(
         F.col("previous").alias("place"),
         F.substring("text", F.lit(1), (F.col("previous_chars") / 2).cast("int")).alias("lent"),
