@@ -13,9 +13,9 @@ The result is exact, by vertical partitioning:
    fragment on its own and added up.
 
 Documents with equal sets are one node.  Large groups of near copies never
-become all pairs: first each n-gram's holders are compared with one of them only,
-and pairs already connected are not looked at again.  Only what is then still
-apart is compared one by one.
+become all pairs: first each n-gram's holders are compared with one of them only.
+Only what is then still apart, and could link by what is known, is compared one
+by one.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ from marketlens.llm.text_windows import LOWER, Block, byte_span_hashes, find_wor
 SHINGLE_WORDS = 5
 PERCENT = 75
 FRAGMENTS = 4
-LEADER_ROUNDS = 2
 
 # A place in the global order: how common the n-gram is (by powers of two), then 46 bits that identify it.
 _ID_BITS = 46
@@ -101,19 +100,24 @@ def _deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
     return texts.mapInArrow(run, _PACKED)
 
 
-def shared_shingles(texts: DataFrame) -> DataFrame:
-    """(node, size, shingles): for every node the n-grams that other nodes have too, as places in the global order."""
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _packed_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 5
+    arrays = [pa.array(columns[0], pa.int32()), *(pa.array([a.tobytes() for a in c], pa.binary()) for c in columns[1:])]
+    return pa.RecordBatch.from_arrays(arrays, ["part", "nodes", "sizes", "counts", "places"])
+
+
+def _rank_shingles(packed: DataFrame, parts: int) -> DataFrame:
+    """Find how common each n-gram is and send the shared ones on to their nodes' partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, sizes, shingles, part = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+        nodes, sizes, shingles = ([np.zeros(0, np.int64)] for _ in range(3))
         for batch in batches:
             for row in batch.to_pylist():
-                part, counts = row["part"], np.frombuffer(row["counts"], dtype="<u4")
+                counts = np.frombuffer(row["counts"], dtype="<u4")
                 nodes.append(np.repeat(np.frombuffer(row["nodes"], dtype="<i8"), counts))
-                sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype="<u4"), counts).astype(np.int64))
+                sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype="<u4").astype(np.int64), counts))
                 low, high = np.frombuffer(row["low"], dtype="<u4").astype(np.int64), np.frombuffer(row["high"], dtype="u1")
-                shingles.append(low | high.astype(np.int64) << 32 | (part & 63) << 40)
+                shingles.append(low | high.astype(np.int64) << 32 | (row["part"] & 63) << 40)
         node, size, shingle = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(shingles)
         order = np.lexsort((node, shingle))
         node, size, shingle = node[order], size[order], shingle[order]
@@ -124,20 +128,51 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         holders = np.bincount(group)[group] if len(group) else group
         kept = holders > 1
         node, size = node[kept], size[kept]
-        place = shingle[kept] | np.log2(np.maximum(holders[kept], 1)).astype(np.int64) << _ID_BITS
+        place = shingle[kept] | np.log2(holders[kept]).astype(np.int64) << _ID_BITS
+        part = node % parts
+        order = np.lexsort((node, part))
+        node, size, place, edges = node[order], size[order], place[order], np.searchsorted(part[order], np.arange(parts + 1))
+        rows = []
+        for p in np.flatnonzero(np.diff(edges)):
+            n, s = node[edges[p] : edges[p + 1]], size[edges[p] : edges[p + 1]]
+            begins = np.flatnonzero(np.concatenate(([True], n[1:] != n[:-1])))
+            rows.append((int(p), n[begins], s[begins], np.diff(np.append(begins, len(n))), place[edges[p] : edges[p + 1]]))
+        yield _packed_rows(rows)
+
+    return packed.mapInArrow(run, "part int, nodes binary, sizes binary, counts binary, places binary")
+
+
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """(node, size, shingles) for every node that may have links.
+
+    `shingles` are the n-grams that other nodes have too, as sorted places in
+    the global order; nodes with too few of them for any link are left out.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, sizes, places = ([np.zeros(0, np.int64)] for _ in range(3))
+        for batch in batches:
+            for row in batch.to_pylist():
+                counts = np.frombuffer(row["counts"], dtype=np.int64)
+                nodes.append(np.repeat(np.frombuffer(row["nodes"], dtype=np.int64), counts))
+                sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype=np.int64), counts))
+                places.append(np.frombuffer(row["places"], dtype=np.int64))
+        node, size, place = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(places)
         order = np.lexsort((place, node))
         node, size, place = node[order], size[order], place[order]
         begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(node)), bool), node[1:] != node[:-1])))
-        for i in range(0, len(begins), 10_000):
-            some = begins[i : i + 10_000]
-            stop = begins[i + 10_000] if i + 10_000 < len(begins) else len(node)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(some, stop) - some[0], pa.int32()), pa.array(place[some[0] : stop], pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(node[some]), pa.array(size[some]), lists], ["node", "size", "shingles"])
-
-    met = _deal_shingles(texts, parts).repartitionById(parts, F.col("part")).mapInArrow(run, "node long, size long, shingles array<long>")
-    return met.groupBy("node").agg(
-        F.max("size").alias("size"), F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles")
-    )
+        enough = 100 * np.diff(np.append(begins, len(node))) >= PERCENT * size[begins]
+        chosen = np.repeat(enough, np.diff(np.append(begins, len(node))))
+        lengths, place = np.diff(np.append(begins, len(node)))[enough], place[chosen]
+        node, size, ends = node[begins][enough], size[begins][enough], np.concatenate(([0], np.cumsum(lengths)))
+        for i in range(0, len(node), 10_000):
+            span = ends[i : i + 10_001]
+            lists = pa.ListArray.from_arrays(pa.array(span - span[0], pa.int32()), pa.array(place[span[0] : span[-1]]))
+            yield pa.RecordBatch.from_arrays([pa.array(node[i : i + 10_000]), pa.array(size[i : i + 10_000]), lists], ["node", "size", "shingles"])
+
+    ranked = _rank_shingles(_deal_shingles(texts, parts).repartitionById(parts, F.col("part")), parts)
+    return ranked.repartitionById(parts, F.col("part")).mapInArrow(run, "node long, size long, shingles array<long>")
 
 
 def _fragments(sets: DataFrame) -> DataFrame:
@@ -158,13 +193,16 @@ def _fragments(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", F.posexplode(F.array(*pieces)).alias("fragment", "piece")).filter(F.size("piece") > 0)
 
 
-def _verify(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose overlaps, added up over the fragments, reach the threshold."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """(a, b, size_a, size_b, common) for pairs (a, b): overlaps counted by fragment and added up."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("piece").alias("piece_a"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("piece").alias("piece_b"))
     common = F.size(F.array_intersect("piece_a", "piece_b"))
-    summed = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(F.sum(common).alias("common"))
-    return summed.filter(100 * F.col("common") >= PERCENT * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
+    return pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b").agg(F.sum(common).alias("common"))
+
+
+def _links(common: Column, size_a: Column, size_b: Column) -> Column:
+    return 100 * common >= PERCENT * (size_a + size_b - common)
 
 
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -175,42 +213,51 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(merged, "label", "left").select("node", F.coalesce("lower", "label").alias("label")).checkpoint()
 
 
-def _could_link(size_a: str, size_b: str) -> Column:
-    return 100 * F.least(size_a, size_b) >= PERCENT * F.greatest(size_a, size_b)
-
-
 def linked_nodes(texts: DataFrame) -> DataFrame:
     """(node, label) for all nodes that might have links; linked nodes get one label."""
-    needed = F.ceil(F.col("size") * PERCENT / 100)
-    sets = shared_shingles(texts).filter(F.size("shingles") >= needed).checkpoint()
+    sets = shared_shingles(texts).checkpoint()
     fragments = _fragments(sets)
-    # Unlinked n-grams come first in the order, so they use up part of the prefix that two linked sets must share.
-    prefix = F.slice("shingles", F.lit(1), (F.size("shingles") - needed + 1).cast("int"))
-    held = sets.select("node", "size", F.explode(prefix).alias("shingle"))
-    labels = sets.select("node", F.col("node").alias("label"))
-
-    def apart(salt: int) -> tuple[DataFrame, DataFrame]:
-        """Holders with their labels, and for each n-gram whose holders are not yet one group a leading holder."""
-        now = held.join(labels, "node")
-        leader = F.min(F.struct(F.xxhash64("node", F.lit(salt)).alias("turn"), "node", "size", "label")).alias("leader")
-        lists = now.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), leader)
-        return now, lists.filter("low < high").select("shingle", "leader")
-
-    for salt in range(LEADER_ROUNDS):
-        now, lists = apart(salt)
-        pairs = now.join(lists, "shingle").filter(F.col("label") != F.col("leader.label")).filter(_could_link("size", "leader.size"))
-        pairs = pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        labels = _relabel(labels, _verify(pairs, fragments))
-
-    # What is still apart: everything outside an n-gram's largest group against all its other holders.
-    now, lists = apart(LEADER_ROUNDS)
-    now = now.join(lists.select("shingle"), "shingle")
-    largest = now.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    others = now.select("shingle", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("label").alias("other_label"))
-    rest = now.join(largest, "shingle").filter("label != main").join(others, "shingle")
-    rest = rest.filter((F.col("label") != F.col("other_label")) & ((F.col("other_label") == F.col("main")) | (F.col("node") < F.col("other"))))
-    pairs = rest.filter(_could_link("size", "other_size")).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-    return _relabel(labels, _verify(pairs.distinct(), fragments))
+    # N-grams that no other node has come first in the order, so they use up part of the prefix that two linked
+    # sets must share.
+    shared = F.size("shingles")
+    prefix = F.slice("shingles", F.lit(1), (shared - F.ceil(F.col("size") * PERCENT / 100) + 1).cast("int"))
+    held = sets.select("node", "size", shared.alias("shared"), F.explode(prefix).alias("shingle"))
+
+    # First every holder of an n-gram against one of them.  The text that others were copied from makes the best
+    # leader; it has few n-grams of its own.
+    own = F.round((F.col("size") - F.col("shared")) / F.col("size"), 2)
+    leaders = held.groupBy("shingle").agg(F.min(F.struct(own.alias("own"), "node", "size")).alias("leader"), F.count(F.lit(1)).alias("holders"))
+    led = held.join(leaders.filter("holders > 1"), "shingle").filter("node != leader.node")
+    pairs = led.filter(_links(F.least("size", "leader.size"), F.col("size"), F.col("leader.size"))).select(
+        F.col("node").alias("a"), F.col("leader.node").alias("b")
+    )
+    tried = _overlaps(pairs.distinct(), fragments).checkpoint()
+    found = tried.filter(_links(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
+    labels = _relabel(sets.select("node", F.col("node").alias("label")), found)
+
+    # Then what is still apart: everything outside an n-gram's largest group against all its other holders.  How
+    # much both share with one hub bounds what they can share with each other, which spares most comparisons.
+    # Of several hubs the one that most nodes were compared with serves best.
+    known = tried.groupBy("b").agg(F.count(F.lit(1)).alias("led"), F.first("size_b").alias("size_b"))
+    hubs = tried.join(known.select("b", "led"), "b").select(F.col("a").alias("node"), "led", F.col("b").alias("hub"), F.col("common").alias("with_hub"))
+    hubs = hubs.union(known.select("b", "led", "b", "size_b")).groupBy("node").agg(F.max(F.struct("led", "hub", "with_hub")).alias("near"))
+    now = held.join(labels, "node").join(hubs, "node", "left").select(
+        "shingle", "node", "size", "label", "near.hub", "near.with_hub", (F.least("shared", "size") - F.col("near.with_hub")).alias("beside_hub")
+    )
+    groups = now.groupBy("shingle", "label").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("groups")
+    )
+    now = now.join(groups.filter("groups > 1"), "shingle")
+    others = now.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("node", "size", "label", "hub", "with_hub", "beside_hub")])
+    most = F.least("with_hub", "o_with_hub") + F.greatest(F.least("beside_hub", "o_beside_hub"), F.lit(0))
+    apart = (F.col("label") != F.col("o_label")) & ((F.col("o_label") == F.col("main")) | (F.col("node") < F.col("o_node")))
+    possible = _links(F.least("size", "o_size"), F.col("size"), F.col("o_size")) & (
+        ~F.col("hub").eqNullSafe(F.col("o_hub")) | F.col("hub").isNull() | _links(most, F.col("size"), F.col("o_size"))
+    )
+    rest = now.filter("label != main").alias("n").join(others.alias("o"), (F.col("n.shingle") == F.col("o.shingle")) & apart & possible)
+    pairs = rest.select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct()
+    found = _overlaps(pairs, fragments).filter(_links(F.col("common"), F.col("size_a"), F.col("size_b")))
+    return _relabel(labels, found.select("a", "b"))
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
