@@ -8,17 +8,18 @@ wording of unwanted sites that no list names yet.
 
 from __future__ import annotations
 
+import random
 import string
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NGRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 15
-BLOCK_FROM = 0.6
+BLOCK_FROM = 0.5
 
 #: Words that name unwanted sites, and ordinary ones.  Made-up training hosts combine them.
 UNWANTED_WORDS = (
@@ -29,23 +30,32 @@ UNWANTED_WORDS = (
 ORDINARY_WORDS = (
     "news daily garden recipes museum library school university travel weather history science physics music books "
     "forum kitchen cycling football health clinic theatre cinema photo maps local council archive journal research "
-    "letters village harbour mountain river coffee bakery market furniture design studio lessons grammar stories "
-    "tharen onlith entrion berrand stonea wendth ellior marend tiveth soluen deranth ingrath"
+    "letters village harbour mountain river coffee bakery market furniture design studio lessons grammar stories"
 ).split()
 
+SYLLABLES = "an ar at be ca con de en er es ing ion is la le li lo ma mi na nd on or ou ra re ro sa sh st ta th the ti ver wh".split()
+N_NAMES = 240
+
+
+def invented_names() -> list[str]:
+    """Names without a meaning, which most ordinary hosts have, put together from common syllables."""
+    rnd = random.Random(1)
+    return ["".join(rnd.choices(SYLLABLES, k=rnd.choice([2, 3, 4]))) for _ in range(N_NAMES)]
+
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small labelled url table (url, label; 1 is unwanted), made up from the two word lists."""
+    """A small labelled url table (url, label; 1 is unwanted), made up from the word lists and invented names."""
     shapes = [
         "https://{w}.example.com/en/{n}", "http://www.{w}.example.net/de/{n}.html", "https://blog.{w}.example.org/fr/{n}/",
         "https://m.{w}-{v}.example.com/es/{n}?page=2", "http://{w}{n}.example.net/", "https://{v}-{w}.example.org/en/{n}#top",
     ]
     neutral = ["best", "my", "the", "free", "top", "all"]
     rows = [
-        (shape.format(w=word, v=neutral[(i + j) % len(neutral)], n=(37 * i + 101 * j) % 1000), label)
-        for label, words in ((1.0, UNWANTED_WORDS), (0.0, ORDINARY_WORDS))
+        (shape.format(w=word, v=other, n=(37 * i + 101 * j) % 1000), label)
+        for label, words in ((1.0, UNWANTED_WORDS), (0.0, ORDINARY_WORDS + invented_names()))
         for i, word in enumerate(words)
         for j, shape in enumerate(shapes)
+        for other in (neutral if "{v}" in shape else neutral[:1])
     ]
     return spark.createDataFrame(rows, "url string, label double")
 
@@ -60,13 +70,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def _ngrams(text: Column, mark: str) -> Column:
     framed = F.concat(F.lit("^"), text, F.lit("$"))
-    grams = []
-    for size in NGRAM_SIZES:
-        starts = F.when(F.length(framed) >= size, F.sequence(F.lit(1), F.length(framed) - size + 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-        grams.append(F.transform(starts, lambda i, size=size: F.concat(F.lit(mark), F.substring(framed, i, F.lit(size)))))
-    return F.concat(*grams)
+
+    def of_size(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(framed, i, F.lit(size))))
+
+    return F.concat(*[of_size(size) for size in NGRAM_SIZES])
 
 
 def _with_features(urls: DataFrame, host: str, path: str) -> DataFrame:
@@ -86,9 +95,12 @@ def train_url_classifier(labelled: DataFrame) -> LogisticRegressionModel:
     rows = labelled.filter("url IS NOT NULL AND label IS NOT NULL").select(
         host.alias("host"), path.alias("path"), F.col("label").cast("double").alias("label")
     )
+    # Both kinds weigh the same, however many examples each has.
+    share = F.avg("label").over(Window.partitionBy())
+    rows = rows.withColumn("weight", F.when(F.col("label") == 1, 1 - share).otherwise(share))
     trainer = LogisticRegression(
         featuresCol="__features", labelCol="label", predictionCol="__prediction", rawPredictionCol="__raw",
-        probabilityCol="__probability", regParam=0.01, maxIter=30,
+        probabilityCol="__probability", weightCol="weight", regParam=0.001, maxIter=50, standardization=False,
     )
     return trainer.fit(_with_features(rows, "host", "path"))
 
