@@ -68,7 +68,7 @@ class MergeTransducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.growing = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = lru_cache(maxsize=None)(self._edges)
-        self.follows = lru_cache(maxsize=1 << 19)(self._follows)
+        self.follows = lru_cache(maxsize=1 << 18)(self._follows)
         self._restart()
 
     def _restart(self) -> None:
