@@ -240,6 +240,15 @@ def test_allocation_is_a_sequential_fold(spark):
     assert got == ["placed", "unavailable", "placed"]
 
 
+def test_allocation_tells_large_product_ids_apart(spark):
+    low, high = 2**53, 2**53 + 1
+    requests = [(i, *r[1:5], product, *r[6:]) for i, (r, product) in enumerate(zip(_requests(8, 8), (low, high)), 1)]
+    stock = [(1, low, 10, 1, d("2024-01-01")), (2, high, 10, 1, d("2024-01-01"))]
+    products = [(low, *PRODUCT[1:]), (high, *PRODUCT[1:])]
+    m = bundle(spark, products=products, stock_levels=stock, order_requests=requests)
+    assert {r.outcome for r in allocation.allocate_orders(m).collect()} == {allocation.PLACED}
+
+
 def test_allocation_does_not_add_warehouses_and_lowers_every_row(spark):
     stock = [(1, 1, 6, 1, d("2024-01-01")), (2, 1, 6, 2, d("2024-01-01"))]
     m = bundle(spark, products=[PRODUCT], stock_levels=stock, order_requests=_requests(10))
