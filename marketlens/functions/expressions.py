@@ -58,11 +58,6 @@ def ratio_double(numerator: Column, denominator: Column, scale: float = 1.0) ->
     return F.when(den != 0, F.lit(scale) * numerator.cast("double") / den)
 
 
-def months_before(as_of: dt.date | str, months: int) -> Column:
-    """The date `months` calendar months before `as_of`, clamped to month end."""
-    return F.add_months(F.lit(as_of).cast(T.DateType()), -int(months))
-
-
 def to_date(value: dt.date | str | None) -> dt.date:
     if value is None:
         return dt.date.today()

@@ -3,15 +3,13 @@
 `Window.orderBy(...)` with no partition moves every row into one task.  The
 reports that rank all customers or products use `global_rank` instead:
 
-1. Aggregate the ranked column to its distinct values with their row counts
+1. Write the ranked rows once, so that the work behind them is done once.
+2. Aggregate the ranked column to its distinct values with their row counts
    (partial aggregation, so a value held by a third of all rows costs nothing)
-   and keep that table, which every later step reads.
-2. Cut the distinct values into value ranges at approximate quantiles; equal
-   values always land in the same range because the range is a function of
-   the value.
+   and deal them to partitions by value range.
 3. Rank inside each range with a window partitioned by range, then add the
    rows (rank) or values (dense rank) of all better ranges.  The per-range
-   totals are one row per range, so that table is small by construction.
+   totals are one row per partition, so that table is small by construction.
 4. Join the rank back to the rows on the value (null-safe).
 
 The result equals `rank()` / `dense_rank()` over the whole table.
@@ -19,13 +17,10 @@ The result equals `rank()` / `dense_rank()` over the whole table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Target number of distinct values per range; sets the number of ranges.
-VALUES_PER_RANGE = 500_000
+from marketlens.session import write_once
 
 
 def global_rank(
@@ -41,46 +36,23 @@ def global_rank(
     `dense` selects dense_rank semantics; otherwise ties leave gaps.  NULL
     values share one rank, first or last as `nulls_first` says.
     """
-    # Kept (memory, spilling to disk) so the count, the cut points and the
-    # ranking below read it instead of recomputing the input; a lost block is
-    # recomputed from lineage.
-    values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
-
-    n_values = values.filter(F.col(value).isNotNull()).count()
-    n_ranges = max(1, -(-n_values // VALUES_PER_RANGE))
-    as_double = F.col(value).cast("double")
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        cuts = sorted(set(values.filter(F.col(value).isNotNull())
-                          .select(as_double.alias("_v"))
-                          .approxQuantile("_v", probs, 0.001)))
-    else:
-        cuts = []
-    # Range index grows with the value; a NULL value gets its own range.
-    rng = F.lit(0)
-    for c in cuts:
-        rng = rng + F.when(as_double > F.lit(c), 1).otherwise(0)
-    n_cut = len(cuts)
-    if descending:
-        rng = F.lit(n_cut) - rng
-    # Ranges numbered so that smaller numbers rank first; NULL is -1 or n+1.
-    null_range = -1 if nulls_first else n_cut + 1
-    values = values.withColumn("_range", F.when(F.col(value).isNull(), F.lit(null_range)).otherwise(rng))
-
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy("_range").orderBy(order)
-    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = values.withColumn(
-        "_local",
-        (F.coalesce(F.sum("_rows").over(w_before), F.lit(0)) + 1) if not dense else F.row_number().over(w),
+    df = write_once(df)
+    direction = "desc" if descending else "asc"
+    order = getattr(F.col(value), f"{direction}_nulls_{'first' if nulls_first else 'last'}")()
+    # Written with its range: the partition number is only fixed once it is stored.
+    values = write_once(
+        df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(order)
+        .withColumn("_range", F.spark_partition_id())
     )
-    sizes = values.groupBy("_range").agg(
-        (F.sum("_rows") if not dense else F.count(F.lit(1))).alias("_size")
-    )
-    w_all = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w_all), F.lit(0))).drop("_size")
+
+    in_range = Window.partitionBy("_range").orderBy(order)
+    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.row_number().over(in_range) if dense else F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1
+    sizes = values.groupBy("_range").agg((F.count(F.lit(1)) if dense else F.sum("_rows")).alias("_size"))
+    better = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(better), F.lit(0)).alias("_offset"))
     # One row per value range: a bounded, tiny table.
-    ranked_values = local.join(F.broadcast(offsets), "_range").select(
-        F.col(value).alias("__ranked_value"), (F.col("_local") + F.col("_offset")).cast("long").alias(out)
+    ranked_values = values.withColumn("_place", place).join(F.broadcast(offsets), "_range").select(
+        F.col(value).alias("__ranked_value"), (F.col("_place") + F.col("_offset")).cast("long").alias(out)
     )
     return df.join(ranked_values, df[value].eqNullSafe(ranked_values["__ranked_value"]), "inner").drop("__ranked_value")

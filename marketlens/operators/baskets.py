@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import attach_totals, money, ratio_double
 from marketlens.operators.curation import REPORT_VIEWS_SQL
+from marketlens.session import write_once
 from marketlens.sources.tables import Marketplace
 
+# An order's products are paired in blocks of about this many, so that no task gets a very large order whole.
+BLOCK_PRODUCTS = 1000
+
 
 def order_value_totals(m: Marketplace) -> DataFrame:
     """One row per current order: its lines, units and exact value (NULL when no line has a value)."""
@@ -57,44 +59,37 @@ FROM s GROUP BY lines_per_order
 def product_pairs_bought_together(m: Marketplace, min_orders: int = 5) -> DataFrame:
     """Pairs of products found together in at least `min_orders` orders, with their lift.
 
-    Counting uses Spark's distributed FP-growth over the set of products of
-    each order, so no step enumerates every pair inside an order: items are
-    pruned by support first and each frequent item's conditional baskets are
-    mined on their own partition.  The counts are exact.
+    Products in fewer orders cannot be part of such a pair and go first.  The
+    others meet within each order, and pairs are counted before they are
+    shuffled.  A very large order is dealt to tasks by blocks of its products.
     """
-    baskets = (
-        m.lines.filter(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
+    held = write_once(
+        m.lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
         .join(m.orders.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.array_distinct(F.collect_list("product_id")).alias("items"))
     )
-    # Kept (memory, spilling to disk): the count, the item pass and the mining
-    # all read the baskets, which otherwise re-derive current orders each time.
-    baskets = baskets.persist(StorageLevel.MEMORY_AND_DISK)
-    n_orders = baskets.count()
-    if n_orders == 0:
-        return m.spark.createDataFrame([], "product_a bigint, product_b bigint, orders_together bigint, lift double")
-    # Support as a fraction, set half an order below the bound so rounding cannot drop it.
-    support = (min_orders - 0.5) / n_orders
-    partitions = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(
-        itemsCol="items", minSupport=min(1.0, max(support, 1e-12)), minConfidence=1.0, numPartitions=partitions
-    ).fit(baskets)
-    # The mined itemsets are a lazy view of the mining job; kept so that the
-    # single items and the pairs below come from one run of it.
-    itemsets = model.freqItemsets.filter(F.size("items") <= 2).persist(StorageLevel.MEMORY_AND_DISK)
-    singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("freq").alias("_n"))
-    pairs = itemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.least(F.col("items")[0], F.col("items")[1]).alias("product_a"),
-        F.greatest(F.col("items")[0], F.col("items")[1]).alias("product_b"),
-        F.col("freq").alias("orders_together"),
+    common = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
+    kept = held.join(common, "product_id")
+    blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PRODUCTS).cast("int").alias("_blocks"))
+    kept = write_once(kept.join(blocks, "order_id"))
+    first = kept.select(
+        "order_id", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int").alias("_block"),
+        F.col("product_id").alias("product_a"), F.col("_n").alias("_na"),
+    )
+    second = kept.select(
+        "order_id", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
+        F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"),
+    )
+    pairs = (
+        first.join(second, ["order_id", "_block"]).filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"), F.max("_na").alias("_na"), F.max("_nb").alias("_nb"))
+        .filter(F.col("orders_together") >= min_orders)
     )
-    a = singles.select(F.col("_p").alias("product_a"), F.col("_n").alias("_na"))
-    b = singles.select(F.col("_p").alias("product_b"), F.col("_n").alias("_nb"))
-    return pairs.join(a, "product_a").join(b, "product_b").select(
+    total = held.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_orders"))
+    expected = F.col("_na").cast("double") * F.col("_nb").cast("double")
+    return attach_totals(pairs, total).select(
         "product_a", "product_b", "orders_together",
-        (F.col("orders_together").cast("double") * F.lit(float(n_orders)) / (F.col("_na").cast("double") * F.col("_nb").cast("double"))).alias("lift"),
+        (F.col("orders_together").cast("double") * F.col("_orders") / expected).alias("lift"),
     )
 
 

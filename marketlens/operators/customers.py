@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -289,8 +288,6 @@ def rfm_segments(m: Marketplace, as_of: dt.date | str | None = "2024-07-01") ->
             money(F.coalesce(F.sum("_value"), F.lit(0))).alias("monetary"),
         )
     )
-    # Three ranks read the same per-customer table: keep it once.
-    per = per.persist(StorageLevel.MEMORY_AND_DISK)
     per = global_rank(per, "recency_days", out="_br", descending=True)
     per = global_rank(per, "frequency", out="_bf", descending=False)
     per = global_rank(per, "monetary", out="_bm", descending=False)

@@ -123,11 +123,6 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     addresses stay visible) but reuse the published current orders and
     order line values.  A failing report raises and fails the run.
     Returns one row per report with the number of rows written.
-
-    Some reports keep intermediate tables (memory, spilling to disk) that
-    several of their steps read.  Once a report is written, the session's
-    cached data is released, so executor storage holds at most one report's
-    intermediates instead of all of them; run the refresh in its own session.
     """
     load_marketplace_tables(spark, root, out_dir)
     m = curated_marketplace(spark, root, out_dir)
@@ -135,7 +130,6 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     for name, report in REPORTS.items():
         written = _replace(report(m), os.path.join(out_dir, "reports", name))
         counts.append((name, written.count()))
-        spark.catalog.clearCache()
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -40,8 +40,9 @@ def local_session(
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the setting is unset (a local run), a fresh folder is created and
+    When the setting is unset in a local run, a fresh folder is created and
     registered as the context's checkpoint folder so that later calls agree.
+    On a cluster no machine's own folder would do, so an unset one is an error.
     """
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if folder:
@@ -49,10 +50,26 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not is_local(spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
     return spark.sparkContext.getCheckpointDir()
 
 
+def is_local(master: str) -> bool:
+    """Whether all of a session's tasks run in one process on this machine."""
+    return master == "local" or master.startswith("local[")
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """`df` stored in the shared folder, for tables that several later steps read.
+
+    Unlike a cached table it outlives lost executors and holds no executor storage.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A named sub-folder of the shared folder for one job's outputs."""
     return os.path.join(shared_folder(spark), name)

@@ -7,11 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from helpers import bundle, d, money
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from marketlens.functions.ranking import global_rank
-from marketlens.operators import allocation, customers, fulfilment, inventory, sales, sellers
+from marketlens.operators import allocation, baskets, customers, fulfilment, inventory, sales, sellers
 from marketlens.operators.curation import clean_shoppers, current_orders
+from marketlens.session import is_local
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -94,13 +98,14 @@ def test_global_rank_and_dense_rank(spark):
     assert last == {1: 1, 2: 1, 3: 2, 4: 3}
 
 
-def test_global_rank_matches_window_rank_over_many_ranges(spark, monkeypatch):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
+@pytest.fixture
+def small_partitions_stay_apart(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    from marketlens.functions import ranking
 
-    monkeypatch.setattr(ranking, "VALUES_PER_RANGE", 7)
+def test_global_rank_matches_window_rank_over_many_ranges(spark, small_partitions_stay_apart):
     df = spark.range(500).select(F.col("id").alias("k"), ((F.col("id") * 7919) % 61).alias("v"))
     df = df.withColumn("v", F.when(F.col("k") % 50 == 0, None).otherwise(F.col("v")))
     ours = global_rank(df, "v", out="r", dense=False).select("k", "r")
@@ -112,6 +117,48 @@ def test_global_rank_matches_window_rank_over_many_ranges(spark, monkeypatch):
     assert sorted(ours_dense.collect()) == sorted(ref_dense.collect())
 
 
+def test_equal_exact_margins_share_a_rank(spark):
+    # Every product keeps 30 % of its price, at prices whose double quotients differ.
+    prices = [f"{10 * p}.{p % 10}0" for p in range(1, 40)]
+    products = [(p, f"P{p}", money(price), money(price) * 7 / 10, 1) for p, price in enumerate(prices, 1)]
+    lines = [line(p, p, p, p % 7 + 1, price) for p, price in enumerate(prices, 1)]
+    rows = sales.product_margin_percent(bundle(spark, products=products, order_lines=lines)).collect()
+    assert len(rows) == 39 and {(r.profit_margin, r.product_ranking) for r in rows} == {(30.0, 1)}
+
+
+def test_profit_leaves_out_lines_without_value(spark):
+    lines = [line(1, 1, 1, 2, "10.00"), line(2, 1, 1, 5, None), line(3, 1, 1, None, "10.00"), line(4, 1, 2, 1, None)]
+    products = [PRODUCT, (2, "Vase", money("9.00"), money("3.00"), 1), (3, "Unsold", None, None, 1)]
+    m = bundle(spark, products=products, order_headers=[header(1)], order_lines=lines)
+    got = {r.product_id: (r.profit_margin, r.rank) for r in sales.product_profit(m).collect()}
+    assert got == {1: (money("12.00"), 2), 2: (None, 1)}
+
+
+def test_product_pairs_count_orders_and_lift(spark):
+    # Products 1 and 2 meet in five orders, 1 and 3 in four; order 7 repeats product 1.
+    baskets_by_order = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2, 3], 4: [1, 2, 3], 5: [2, 1, 1], 6: [2], 7: [1, 1], 8: [None]}
+    rows = [(o, p) for o, held in baskets_by_order.items() for p in held]
+    m = bundle(spark, order_headers=[header(o) for o in baskets_by_order],
+               order_lines=[line(i, o, p) for i, (o, p) in enumerate(rows, 1)] + [line(99, 99, 1), line(100, 99, 2)])
+    # Seven orders hold a product; six of them product 1, six product 2.
+    assert [tuple(r) for r in baskets.product_pairs_bought_together(m).collect()] == [(1, 2, 5, 5 * 7 / 36)]
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_large_repeated_baskets_give_every_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(baskets, "BLOCK_PRODUCTS", block)
+    lines = [line(100 * o + p, o, p) for o in range(1, 6) for p in range(1, 41)]
+    m = bundle(spark, order_headers=[header(o) for o in range(1, 6)], order_lines=lines)
+    rows = baskets.product_pairs_bought_together(m).collect()
+    assert {(r.product_a, r.product_b) for r in rows} == {(a, b) for b in range(1, 41) for a in range(1, b)}
+    assert len(rows) == 780 and {(r.orders_together, r.lift) for r in rows} == {(5, 1.0)}
+
+
+def test_only_one_process_masters_are_local():
+    assert is_local("local") and is_local("local[8]")
+    assert not any(map(is_local, ("local-cluster[2,1,1024]", "yarn", "spark://host:7077")))
+
+
 def test_top_products_puts_null_revenue_first(spark):
     products = [(1, "A", None, None, None), (2, "B", None, None, None)]
     m = bundle(spark, products=products, order_headers=[header(1)],
