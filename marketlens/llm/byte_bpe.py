@@ -4,10 +4,10 @@ The merge table is compiled into a transducer that reads bytes and writes
 tokens.  Reading a piece left to right, every prefix has one BPE encoding, and
 a token may follow another exactly when merging the bytes of the two gives the
 same two tokens back.  So the transducer only has to remember the token
-boundaries from which a longer token may still grow; as soon as all of them
-agree on their first tokens, those are written.  A state is that set of open
-alternatives.  States and transitions are built when a text first needs them
-and are then looked up.
+boundaries from which a longer token may still grow; as soon as the encodings
+up to all of them start with the same tokens, those are written.  The last
+written token and the bytes read since make a state.  States and transitions
+are built when a text first needs them and are then looked up.
 
 Decoding reads token ids in slices through an incremental UTF-8 decoder, so a
 character split between slices is put together correctly.
@@ -37,7 +37,8 @@ PIECES = regex.compile(
 
 #: Bounds on what a task remembers between texts; a full table starts again from nothing.
 MAX_TRANSITIONS = 400_000
-MAX_PIECES = 300_000
+MAX_PIECES = 200_000
+LONGEST_KEPT_PIECE = 100
 LONG_TEXT = 1 << 20
 DECODE_SLICE = 1 << 16
 
@@ -66,20 +67,30 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.growing = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = lru_cache(maxsize=None)(self._edges)
-        self.follows = lru_cache(maxsize=1 << 18)(self._follows)
-        self._restart()
-
-    def _restart(self) -> None:
-        # A state is the last written token and the open alternatives, each (tokens not yet written, bytes of
-        # the token that is growing).  The last alternative always ends at a token boundary.
-        start = (-1, (((), b""),))
-        self.numbers = {start: 0}
-        self.states = [start]
-        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
-        self.rests = [b""]
-        self.made = 0
+        self.follows = lru_cache(maxsize=1 << 17)(self._follows)
+        # A state is the last written token, the bytes read since, for each of them the token that ends there when
+        # the text does, and the places among them where a token starts that may still grow.
+        self.states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...]]] = []
+        self.numbers: dict[tuple[int, bytes], int] = {}
+        self.steps: dict[int, tuple[int, bytes]] = {}
+        self._number((-1, b"", (), (0,)))
+
+    def _number(self, state: tuple[int, bytes, tuple[int, ...], tuple[int, ...]]) -> int:
+        number = self.numbers.setdefault(state[:2], len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return number
+
+    def _forget(self, current: int) -> int:
+        """Start again from nothing but the first state and the current one; returns the latter's new number."""
+        first, state = self.states[0], self.states[current]
+        for table in (self.states, self.numbers, self.steps):
+            table.clear()
+        self._number(first)
+        return self._number(state)
 
     def _edges(self, token: int) -> tuple[list[tuple[int, bytes]], list[tuple[int, bytes]], bool]:
         """What stands at a token's left and right edge while it is merged: (rank of the merge, bytes), in order.
@@ -123,51 +134,56 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def _pack(self, ids: tuple[int, ...]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+    def _tokens_up_to(self, place: int, ends: tuple[int, ...]) -> bytes:
+        found = []
+        while place:
+            token = ends[place - 1]
+            found.append(self.packed[token])
+            place -= len(self.tokens[token])
+        return b"".join(reversed(found))
 
     def _step(self, number: int, byte: int) -> tuple[int, bytes]:
-        last, open_ends = self.states[number]
-        following, boundary, added = [], None, bytes((byte,))
-        for waiting, partial in open_ends:
-            grown = partial + added
-            if boundary is None:
+        if len(self.steps) >= MAX_TRANSITIONS:
+            number = self._forget(number)
+        last, read, ends, starts = self.states[number]
+        read += bytes((byte,))
+        end, growing = None, []
+        for place in starts:
+            grown = read[place:]
+            if end is None:
                 token = self.ranks.get(grown)
                 if token is not None:
-                    before = waiting[-1] if waiting else last
+                    before = ends[place - 1] if place else last
                     if before < 0 or self.follows(before, token):
-                        boundary = (*waiting, token)
+                        end = token
             if grown in self.growing:
-                following.append((waiting, grown))
-        following.append((boundary, b""))
-        agreed = 0
-        for together in zip(*[waiting for waiting, _ in following]):
-            if together.count(together[0]) < len(together):
-                break
-            agreed += 1
-        written = b""
+                growing.append(place)
+        growing.append(len(read))
+        ends += (end,)
+        # The place up to which the encodings of all open places agree: go back from the furthest until one is left.
+        agreed, written = growing[0], b""
         if agreed:
-            last, written = boundary[agreed - 1], self._pack(boundary[:agreed])
-            following = [(waiting[agreed:], partial) for waiting, partial in following]
-        state = (last, tuple(following))
-        target = self.numbers.get(state)
-        if target is None:
-            target = self.numbers[state] = len(self.states)
-            self.states.append(state)
-            self.steps.append({})
-            self.rests.append(self._pack(following[-1][0]))
-        self.made += 1
-        self.steps[number][byte] = target, written
-        return target, written
+            open_places = set(growing)
+            while len(open_places) > 1:
+                place = max(open_places)
+                open_places.remove(place)
+                open_places.add(place - len(self.tokens[ends[place - 1]]))
+            agreed = open_places.pop()
+        if agreed:
+            written, last = self._tokens_up_to(agreed, ends), ends[agreed - 1]
+            read, ends, growing = read[agreed:], ends[agreed:], [place - agreed for place in growing]
+        step = self.steps[number << 8 | byte] = self._number((last, read, ends, tuple(growing))), written
+        return step
 
     def encode(self, piece: bytes) -> bytes:
-        if self.made > MAX_TRANSITIONS:
-            self._restart()
-        steps, state, packed = self.steps, 0, b""
+        steps, state, packed = self.steps, 0, []
         for byte in piece:
-            state, written = steps[state].get(byte) or self._step(state, byte)
-            packed += written
-        return packed + self.rests[state]
+            state, written = steps.get(state << 8 | byte) or self._step(state, byte)
+            if written:
+                packed.append(written)
+        _, read, ends, _ = self.states[state]
+        packed.append(self._tokens_up_to(len(read), ends))
+        return b"".join(packed)
 
 
 class PieceIds(dict):
@@ -183,7 +199,8 @@ class PieceIds(dict):
         packed = self.transducer.encode(data) if whole is None else whole.to_bytes(4, "little")
         if len(self) >= MAX_PIECES:
             self.clear()
-        self[piece] = packed
+        if len(piece) <= LONGEST_KEPT_PIECE:
+            self[piece] = packed
         return packed
 
 

@@ -150,6 +150,17 @@ def test_token_ids_equal_the_public_encoder_and_decode_to_the_text(docs, texts,
             assert byte_bpe.encode_text(text, known) == packed
 
 
+def test_bpe_forgetting_in_the_middle_of_a_piece_changes_no_token(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MAX_TRANSITIONS", 20)
+    merges = [b"ab", b"bc", b"abc", b"ca", b"cab", b"aa", b"aaaa", b"abca", b"bb"]
+    ranks = {bytes((b,)): b for b in range(256)} | {token: 256 + i for i, token in enumerate(merges)}
+    transducer, rnd = byte_bpe.MergeTransducer(ranks), random.Random(5)
+    for _ in range(500):
+        piece = "".join(rnd.choices("abc", k=rnd.randint(0, 40))).encode()
+        expected = b"".join(i.to_bytes(4, "little") for i in byte_bpe.merge_bytes(piece, ranks))
+        assert transducer.encode(piece) == expected
+
+
 def test_sure_personal_data_equals_plain_patterns():
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
              r"\+[0-9][\x20().0-9-]+[0-9]"]
