@@ -37,7 +37,7 @@ PIECES = regex.compile(
 
 #: Bounds on what a task remembers between texts; a full table starts again from nothing.
 MAX_TRANSITIONS = 400_000
-MAX_PIECES = 200_000
+MAX_PIECES = 300_000
 LONGEST_KEPT_PIECE = 100
 LONG_TEXT = 1 << 20
 DECODE_SLICE = 1 << 16
@@ -67,6 +67,8 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
+        self.single = [bytes((byte,)) for byte in range(256)]
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.growing = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = lru_cache(maxsize=None)(self._edges)
@@ -139,40 +141,41 @@ class MergeTransducer:
         while place:
             token = ends[place - 1]
             found.append(self.packed[token])
-            place -= len(self.tokens[token])
+            place -= self.lengths[token]
         return b"".join(reversed(found))
 
     def _step(self, number: int, byte: int) -> tuple[int, bytes]:
         if len(self.steps) >= MAX_TRANSITIONS:
             number = self._forget(number)
         last, read, ends, starts = self.states[number]
-        read += bytes((byte,))
-        end, growing = None, []
+        read += self.single[byte]
+        end, growing, longer = None, [], self.growing
         for place in starts:
             grown = read[place:]
-            if end is None:
-                token = self.ranks.get(grown)
-                if token is not None:
-                    before = ends[place - 1] if place else last
-                    if before < 0 or self.follows(before, token):
-                        end = token
-            if grown in self.growing:
+            if end is None and grown in self.ranks:
+                token, before = self.ranks[grown], ends[place - 1] if place else last
+                if before < 0 or self.follows(before, token):
+                    end = token
+            if grown in longer:
                 growing.append(place)
         growing.append(len(read))
         ends += (end,)
-        # The place up to which the encodings of all open places agree: go back from the furthest until one is left.
+        # The place up to which the encodings of all open places agree: go back from the furthest until they meet.
         agreed, written = growing[0], b""
         if agreed:
-            open_places = set(growing)
-            while len(open_places) > 1:
-                place = max(open_places)
-                open_places.remove(place)
-                open_places.add(place - len(self.tokens[ends[place - 1]]))
-            agreed = open_places.pop()
+            for place in growing[1:]:
+                while place != agreed:
+                    if place > agreed:
+                        place -= self.lengths[ends[place - 1]]
+                    else:
+                        agreed -= self.lengths[ends[agreed - 1]]
         if agreed:
             written, last = self._tokens_up_to(agreed, ends), ends[agreed - 1]
             read, ends, growing = read[agreed:], ends[agreed:], [place - agreed for place in growing]
-        step = self.steps[number << 8 | byte] = self._number((last, read, ends, tuple(growing))), written
+        target = self.numbers.get((last, read))
+        if target is None:
+            target = self._number((last, read, ends, tuple(growing)))
+        step = self.steps[number << 8 | byte] = target, written
         return step
 
     def encode(self, piece: bytes) -> bytes:
