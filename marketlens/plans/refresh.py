@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,12 +143,14 @@ def csv_dimension_roundtrip(spark: SparkSession, root: str, out_dir: str) -> Dat
 
     Returns per table the source rows, loaded rows and loaded rows without an
     equal source row (as multisets); the shoppers feed has no address, so
-    the source address is compared as NULL.
+    the source address is compared as NULL.  Every run writes to a new folder
+    under `<out_dir>/feeds`, so that no earlier run's files are loaded with it.
     """
+    feeds = os.path.join(out_dir, "feeds", uuid.uuid4().hex)
     rows = []
     for name in FEED_TABLES:
         source = read_table(spark, root, name)
-        folder = os.path.join(out_dir, "feeds", name)
+        folder = os.path.join(feeds, name)
         write_feed(source, folder, name)
         loaded = read_feed(spark, folder, name)
         expected = source

@@ -194,3 +194,10 @@ def test_create_tables_never_replaces_and_append_fills_defaults(spark, scratch):
     rows = spark.createDataFrame([(7, "Ana", "Bo")], "customer_id bigint, first_name string, last_name string")
     got = append_rows(empty, rows, "shoppers").collect()
     assert [tuple(r) for r in got] == [(7, "Ana", "Bo", None, "xxxx")]
+
+
+def test_csv_roundtrip_ignores_the_files_of_earlier_runs(spark, small_root, tmp_path):
+    for _ in range(2):
+        rows = refresh.csv_dimension_roundtrip(spark, small_root, str(tmp_path)).collect()
+        assert all(r.source_rows == r.loaded_rows and r.mismatched_rows == 0 for r in rows)
+    assert len(list((tmp_path / "feeds").iterdir())) == 2
