@@ -3,18 +3,20 @@
 The text view sees hashed character trigrams.  The metadata view sees the
 document's language, source and size and its layout: lines, word lengths,
 repeated words, symbols and capitals.  Each starts from the labelled documents.
-In every round each view scores a pool of unlabelled documents, and those it is
-sure of become training documents of the other.  On labelled documents held
-back from training, the two scores are then combined and calibrated.
-
-The models learn on the driver from a bounded sample: at most `MAX_LABELLED`
-labelled and `MAX_POOL` unlabelled documents, chosen by a hash of their id.
-Scoring covers all documents and is one pass without a shuffle.
+In every round each view scores all other documents, and those it is sure of
+become training documents of the other.  On labelled documents held back from
+training, the two scores are then combined and calibrated.
+
+At most `MAX_LABELLED` labels are used, chosen by a hash of the document's id.
+Every document without one of them takes part in every round.  Both views'
+features are stored once; a training step is one pass over them, in which each
+task adds up its rows.  Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,14 +27,21 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrow_columns import add_columns
 from marketlens.llm.quality_ledger import measure_column
 from marketlens.llm.text_windows import LOWER, text_blocks
+from marketlens.session import write_once
 
 MAX_LABELLED = 4000
-MAX_POOL = 4000
 ROUNDS = 4
 SURE = 0.97
 TRIGRAM_BUCKETS = 256
 NAME_BUCKETS = 16
+LAYOUT_COLUMNS = 7
+WIDTHS = (TRIGRAM_BUCKETS, LAYOUT_COLUMNS + 2 * NAME_BUCKETS)
 KEEP_FROM = 0.5
+# So many tasks add up what the tasks of a pass return; the driver adds up their results.
+SUM_TASKS = 6
+
+#: Turns a batch of rows into the features and the 0 or 1 answers of each regression.
+Lessons = Callable[[pa.RecordBatch], list[tuple[np.ndarray, np.ndarray]]]
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -70,16 +79,61 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 12) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last one is the constant."""
+def _sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Loss, gradient and curvature of a logistic regression at `weights`, in one array; those of parts of its rows add up."""
     x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
-    penalty, weights = np.full(x.shape[1], ridge), np.zeros(x.shape[1])
-    penalty[-1] = 1e-6
+    z = x @ weights
+    p = _sigmoid(z)
+    steep = x * np.sqrt(p * (1 - p) + 1e-9)[:, None]
+    return np.concatenate([[np.sum(np.logaddexp(0, z) - y * z)], x.T @ (p - y), (steep.T @ steep).ravel()])
+
+
+def _sum_over(rows: DataFrame, lessons: Lessons, weights: list[np.ndarray]) -> list[np.ndarray]:
+    """The `_sums` of each regression over all rows."""
+    sizes = [1 + len(w) + len(w) ** 2 for w in weights]
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(sizes))
+        for batch in batches:
+            total += np.concatenate([_sums(x, y, w) for (x, y), w in zip(lessons(batch), weights)])
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(sizes))
+        for batch in batches:
+            for part in batch.column("sums"):
+                total += np.frombuffer(part.as_py())
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    parts = rows.mapInArrow(add_rows, "sums binary").repartition(SUM_TASKS).mapInArrow(add_tasks, "sums binary").collect()
+    return np.split(sum(np.frombuffer(r.sums) for r in parts), np.cumsum(sizes)[:-1])
+
+
+def fit_logistic(rows: DataFrame, lessons: Lessons, start: list[np.ndarray], ridge: float, steps: int = 25) -> list[np.ndarray]:
+    """Weights of ridge logistic regressions over all rows, by Newton's method from `start`; the last one is the constant.
+
+    All regressions share the passes.  A step that raises the loss is halved.
+    """
+    best, trial, least = list(start), list(start), [np.inf] * len(start)
+    done = [False] * len(start)
     for _ in range(steps):
-        p = _sigmoid(x @ weights)
-        curvature = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(penalty)
-        weights -= np.linalg.solve(curvature, x.T @ (p - y) + penalty * weights)
-    return weights
+        for i, sums in enumerate(_sum_over(rows, lessons, trial)):
+            n = len(trial[i])
+            penalty = np.append(np.full(n - 1, ridge), 1e-6)
+            loss = sums[0] + penalty @ trial[i] ** 2 / 2
+            if done[i]:
+                continue
+            if loss > least[i] + 1e-9 * abs(least[i]):
+                trial[i] = (best[i] + trial[i]) / 2
+                continue
+            slope = sums[1 : n + 1] + penalty * trial[i]
+            step = np.linalg.solve(sums[n + 1 :].reshape(n, n) + np.diag(penalty), slope)
+            best[i], least[i], trial[i] = trial[i], loss, trial[i] - step
+            # What this last step still gains is too little for another pass.
+            done[i] = bool(slope @ step < 1e-3)
+        if all(done):
+            return trial
+    return best
 
 
 def _score(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -99,30 +153,53 @@ class QualityModel:
         return _sigmoid(by_text), _sigmoid(by_metadata), both
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Train on rows of the two views; labels are 1, 0, or NaN for the unlabelled pool.
+def _features(column: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float32).reshape(-1, width)
+
+
+def _lessons(teachers: list[np.ndarray] | None) -> Lessons:
+    """Labelled documents for both views and, for each, the others that the other view's teacher is sure of."""
+
+    def choose(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+        views = [_features(batch.column(c), width) for c, width in zip(("by_text", "by_metadata"), WIDTHS)]
+        labels = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+        chosen = []
+        for view, other in ((0, 1), (1, 0)):
+            answers = labels
+            if teachers:
+                p = _sigmoid(_score(views[other], teachers[other]))
+                answers = np.where(np.isnan(labels) & ((p > SURE) | (p < 1 - SURE)), p > 0.5, labels)
+            known = ~np.isnan(answers)
+            chosen.append((views[view][known], answers[known]))
+        return chosen
+
+    return choose
+
+
+def co_train(seen: DataFrame, rounds: int = ROUNDS) -> QualityModel:
+    """Train on rows of (label, held, by_text, by_metadata); the label is 1, 0, or null for unlabelled documents.
 
     Without labelled rows of both kinds nothing can be learnt, and the model
     keeps every document.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    if len(np.unique(labels[known])) < 2:
-        return QualityModel(np.zeros(views[0].shape[1] + 1), np.zeros(views[1].shape[1] + 1), np.array([0.0, 0.0, 30.0]))
-    held, taught, pool = known[::4], np.setdiff1d(known, known[::4]), np.flatnonzero(np.isnan(labels))
+    kinds = {(r.held, r.label) for r in seen.filter("label IS NOT NULL").select("held", "label").distinct().collect()}
+    if len({label for _, label in kinds}) < 2:
+        return QualityModel(*(np.zeros(width + 1) for width in WIDTHS), np.array([0.0, 0.0, 30.0]))
+    labelled = seen.filter("label IS NOT NULL")
+    taught, held, everyone = labelled.filter("NOT held"), labelled.filter("held"), seen.filter("label IS NULL OR NOT held")
     # Too few to hold any back: calibrate on the training rows.
-    if len(np.unique(labels[held])) < 2 or len(np.unique(labels[taught])) < 2:
-        held = taught = known
-    ridges, lessons = (0.5, 0.5), [labels.copy(), labels.copy()]
-    for turn in range(rounds + 1):
-        rows = [np.concatenate([taught, pool[~np.isnan(lesson[pool])]]) for lesson in lessons]
-        weights = [fit_logistic(x[r], lesson[r], ridge) for x, r, lesson, ridge in zip(views, rows, lessons, ridges)]
-        if turn < rounds:
-            for view, other in ((0, 1), (1, 0)):
-                p = _sigmoid(_score(views[view][pool], weights[view]))
-                sure = (p > SURE) | (p < 1 - SURE)
-                lessons[other][pool] = np.where(sure, p > 0.5, np.nan)
-    scores = np.column_stack([_score(x[held], w) for x, w in zip(views, weights)]).clip(-12, 12)
-    return QualityModel(weights[0], weights[1], fit_logistic(scores, labels[held], 0.1))
+    if len(kinds) < 4:
+        taught, held, everyone = labelled, labelled, seen
+    weights = fit_logistic(taught, _lessons(None), [np.zeros(width + 1) for width in WIDTHS], 0.5)
+    for _ in range(rounds):
+        weights = fit_logistic(everyone, _lessons(weights), weights, 0.5)
+
+    def scores(batch: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+        views = zip(("by_text", "by_metadata"), WIDTHS, weights)
+        both = np.column_stack([_score(_features(batch.column(c), width), w) for c, width, w in views])
+        return [(both.clip(-12, 12), batch.column("label").to_numpy())]
+
+    return QualityModel(*weights, *fit_logistic(held, scores, [np.zeros(3)], 0.1))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -130,25 +207,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     Labels that are null or contradict each other are left out.
     """
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     clean = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("quality").alias("high")
     ).filter("quality = high")
-    labelled = clean.select("doc_id", F.col("quality").cast("double").alias("label")).orderBy(*by_hash).limit(MAX_LABELLED)
-    pool = docs.filter("doc_id IS NOT NULL").select("doc_id", F.lit(None).cast("double").alias("label")).orderBy(*by_hash).limit(MAX_POOL)
-    chosen = labelled.unionByName(pool).groupBy("doc_id").agg(F.max("label").alias("label"))
-    # The sample's size is bounded by the two limits above.
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang", "source", "label")
+    chosen = clean.select(
+        "doc_id", F.col("quality").cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(4)) == 0).alias("held")
+    ).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    # The labels' number is bounded by the limit above.
+    rows = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id", "left")
 
     def views(inputs: list[pa.Array]) -> list[pa.Array]:
-        return [pa.array(list(v.astype(np.float32)), pa.list_(pa.float32())) for v in (text_view(inputs[0]), metadata_view(*inputs))]
+        return [pa.array([row.tobytes() for row in v.astype(np.float32)], pa.binary()) for v in (text_view(inputs[0]), metadata_view(*inputs))]
 
     columns = [F.col(c).cast("string") for c in ("text", "lang", "source")]
-    seen = add_columns(sample, columns, lambda: views, {"by_text": "array<float>", "by_metadata": "array<float>"})
-    rows = seen.select("doc_id", "label", "by_text", "by_metadata").toPandas().sort_values("doc_id", kind="stable")
-    if rows.empty:
-        return co_train((np.zeros((0, TRIGRAM_BUCKETS)), np.zeros((0, 7 + 2 * NAME_BUCKETS))), np.zeros(0))
-    return co_train((np.stack(rows["by_text"]), np.stack(rows["by_metadata"])), rows["label"].to_numpy(dtype=float))
+    return co_train(write_once(add_columns(rows, columns, lambda: views, {"by_text": "binary", "by_metadata": "binary"}, keep=["label", "held"])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

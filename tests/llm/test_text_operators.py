@@ -9,8 +9,10 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
     byte_bpe,
@@ -223,6 +225,17 @@ def test_quality_model_on_held_out_labels(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_quality_model_learns_from_every_unlabelled_document(spark):
+    # Made-up texts; every third one is junk.  The source "rare" has the last 40 documents by the order in which labels are chosen.
+    ids = [r.doc_id for r in spark.range(6000).toDF("doc_id").orderBy(F.xxhash64("doc_id")).collect()]
+    rows = [(i, "$$ 99 !! ## " * 9 if n % 3 == 0 or n >= 5960 else f"a calm walk by river {i} and home again " * 3, "en",
+             "rare" if n >= 5960 else "common") for n, i in enumerate(ids)]
+    labels = spark.createDataFrame([(i, int(n % 3 > 0)) for n, i in enumerate(ids[:2000])], "doc_id long, quality int")
+    model = quality_model.train_quality_model(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels)
+    place = quality_model.metadata_view(pa.array([""]), pa.array([None], pa.string()), pa.array(["rare"]))[0].argmax()
+    assert model.metadata_weights[place] < 0
+
+
 def test_empty_tables(spark, docs, ranks):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
