@@ -26,16 +26,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of linked documents, keep the one with the smallest id.
+    """Keep one document of each group of linked ones: that with the smallest id, then the smallest hash of its text.
 
-    Rows with equal id and text are one document.  Documents without an id
-    stay, but for such repeats, unless all of them are linked to others.
+    Documents without an id come last.  Rows with equal id and text are one
+    document.  Documents without words link with nothing.
     """
-    key = F.coalesce("doc_id", F.lit(NO_ID))
-    groups = jaccard_join.link_near_duplicates(docs, keep=["doc_id"])
-    first = groups.filter("doc_id <=> component_id").select(key.alias("key")).distinct()
-    kept = docs.withColumns({"key": key, "text_hash": F.xxhash64("text")}).join(first, "key")
-    return kept.dropDuplicates(["key", "text_hash"]).select(*docs.columns)
+    keyed = docs.withColumns({"key": F.coalesce("doc_id", F.lit(NO_ID)), "text_hash": F.xxhash64("text")})
+    groups = jaccard_join.link_near_duplicates(keyed, keep=["key", "text_hash"], group="group")
+    row = F.struct("key", "text_hash")
+    # The minimum is taken within each task first, so a large group costs one row per task.
+    first = groups.groupBy("group", F.when(F.col("group").isNull(), row).alias("alone")).agg(F.min(row).alias("first"))
+    return keyed.dropDuplicates(["key", "text_hash"]).join(first.select("first.*"), ["key", "text_hash"], "left_semi").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

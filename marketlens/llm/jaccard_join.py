@@ -260,7 +260,8 @@ def linked_nodes(texts: DataFrame) -> DataFrame:
     return _relabel(labels, found.select("a", "b"))
 
 
-def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None,
+                         group: str | None = None) -> DataFrame:
     """All columns of `docs`, or those in `keep`, with n_shingles and component_id, for every row.
 
     `component_id` is the smallest id that links reach, the row's own included.
@@ -268,13 +269,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     n-gram has one, all its words; a text without words, or null, links with
     nothing.  Rows with a null id take part in links.  Columns of the added
     names are replaced.
+
+    With `group`, a column of that name tells groups apart whatever their ids:
+    it is the same for linked rows only, and null for a text without words.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("n_shingles", "component_id")]
+    added = ["n_shingles", "component_id", *([group] if group else [])]
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
     labels = linked_nodes(docs.select(F.col(text_col).cast("string").alias("text")))
     ids = shingle_sets(docs, text_col, [id_col]).filter("n_shingles > 0").groupBy("node").agg(F.min(id_col).alias("least"))
     groups = ids.join(labels, "node", "left").select("node", "least", F.coalesce("label", "node").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("least").alias("smallest"))
-    found = groups.join(smallest, "label").select("node", "smallest")
+    found = groups.join(smallest, "label").select("node", "smallest", "label")
 
     # Other columns may have any names, so they travel under numbers.
     slots = [f"k{i}" for i in range(len(keep))]
@@ -282,4 +287,4 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alone = F.xxhash64(F.lit("no words"), "id")
     sized = shingle_sets(numbered, "text", ["id", *slots]).withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(alone))
     joined = sized.join(found, "node", "left").withColumn("component_id", F.coalesce("smallest", "id"))
-    return joined.select(*slots, "n_shingles", "component_id").toDF(*keep, "n_shingles", "component_id")
+    return joined.select(*slots, "n_shingles", "component_id", *(["label"] if group else [])).toDF(*keep, *added)

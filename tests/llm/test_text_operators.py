@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (
     byte_bpe,
     fingerprints,
@@ -108,6 +109,16 @@ def test_linked_groups_equal_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), top(i)) for i in sets}
 
 
+def test_one_document_of_each_group_stays_with_null_or_repeated_ids(spark):
+    # Made-up texts: three groups of near copies, and three rows without words.
+    near = {g: [" ".join(f"{g}{i}" for i in range(n)) for n in (60, 61, 62)] for g in "abc"}
+    rows = [*((None, t) for t in near["a"] + near["a"][:1]), *((7, t) for t in near["b"]), (None, near["c"][0]), (9, near["c"][1]), (8, near["c"][2]),
+            (None, ""), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:1]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert collections.Counter(kept) == collections.Counter([(None, "a"), (7, "b"), (8, "c"), (None, ""), (5, "")])
+
+
 def test_fingerprints_and_edits(docs, texts):
     found = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     order = [(i, t or "") for i, t in reversed(texts)]
