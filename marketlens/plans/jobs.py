@@ -11,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import (
     allocation,
@@ -291,6 +292,18 @@ def _work(spark: SparkSession, root: str, job: str) -> str:
     return work_folder(spark, f"{job}-{digest}")
 
 
+def _stream_work(spark: SparkSession, root: str, job: str, tables: list[str]) -> str:
+    """A folder for a stream's outputs and checkpoint, which changes whenever a file of the `tables` does.
+
+    A checkpoint takes a file as read by its name alone, so a replaced file needs a new one.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    # Without their content, files are only listed.
+    files = reader.load([table_path(root, t) for t in tables]).select("path", "length", F.col("modificationTime").cast("double"))
+    digest = hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
+    return _work(spark, root, f"{job}-{digest}")
+
+
 def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
     return refresh.load_marketplace_tables(spark, root, _work(spark, root, "load"))
 
@@ -311,23 +324,26 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
     return refresh.place_orders(spark, root, _work(spark, root, "placement"), as_of=AS_OF)
 
 
-def _order_stream(spark: SparkSession, root: str) -> OrderStreamState:
-    out = _work(spark, root, "order-stream")
+# The streams below take the whole input anew when any of its files has changed.  To go on from an earlier run
+# instead, and read only files that were added, name the same `folder` each time.
+def _order_stream(spark: SparkSession, root: str, folder: str | None) -> OrderStreamState:
+    tables = ["order_requests", "products", "shoppers", "merchants", "order_headers", "order_lines", "stock_levels"]
+    out = folder or _stream_work(spark, root, "order-stream", tables)
     return run_order_stream(
         _m(spark, root), table_path(root, "order_requests"), os.path.join(out, "out"), os.path.join(out, "checkpoint")
     )
 
 
-def stream_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _order_stream(spark, root).read_decisions(spark).orderBy("seq")
+def stream_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _order_stream(spark, root, folder).read_decisions(spark).orderBy("seq")
 
 
-def stream_low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _order_stream(spark, root).read_alerts(spark).orderBy("seq")
+def stream_low_stock_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _order_stream(spark, root, folder).read_alerts(spark).orderBy("seq")
 
 
-def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
-    out = _work(spark, root, "order-upsert")
+def incremental_order_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    out = folder or _stream_work(spark, root, "order-upsert", ["order_headers"])
     return run_order_upsert(
         spark, table_path(root, "order_headers"), os.path.join(out, "changelog"), os.path.join(out, "checkpoint"),
         table_dir=os.path.join(out, "orders"),

@@ -13,7 +13,7 @@ from helpers import bundle, money
 
 from marketlens.operators import allocation
 from marketlens.operators.curation import current_orders
-from marketlens.plans import refresh
+from marketlens.plans import jobs, refresh
 from marketlens.sources.csv_feeds import read_feed, write_feed
 from marketlens.sources.tables import Marketplace, read_table
 from marketlens.streaming.order_stream import run_order_stream
@@ -201,3 +201,14 @@ def test_csv_roundtrip_ignores_the_files_of_earlier_runs(spark, small_root, tmp_
         rows = refresh.csv_dimension_roundtrip(spark, small_root, str(tmp_path)).collect()
         assert all(r.source_rows == r.loaded_rows and r.mismatched_rows == 0 for r in rows)
     assert len(list((tmp_path / "feeds").iterdir())) == 2
+
+
+def test_streams_read_a_replaced_table_whole(spark, small_root, scratch):
+    names = ["order_requests", "products", "shoppers", "merchants", "order_headers", "order_lines", "stock_levels"]
+    tables = {n: pq.read_table(os.path.join(small_root, f"{n}.parquet")) for n in names}
+    for share in (3, 1):
+        for name, table in tables.items():
+            part = table.slice(0, len(table) // share) if name in ("order_requests", "order_headers") else table
+            pq.write_table(part, os.path.join(scratch, f"{name}.parquet"))
+        assert jobs.stream_orders(spark, scratch).count() == len(tables["order_requests"]) // share
+        assert jobs.incremental_order_upsert(spark, scratch).count() == jobs.current_orders(spark, scratch).count()
