@@ -72,20 +72,26 @@ def sure_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-#: Looser notations by kind.  Each pattern starts with a rare character or a digit and has bounded length.
+_DOT = r"(?: ?[\[({<] ?(?:dot|DOT|Dot) ?[\])}>] ?| (?:dot|DOT) |{plain})[A-Za-z0-9-]{2,63}"
+_HOST = r"[A-Za-z0-9-]{1,63}"
+#: Looser notations by kind.  Each pattern starts with a rare character, a digit or "at" and has bounded length.
 GENERATORS = [
-    (0, re.compile(r"(?<= )[\[({<] ?(?:at|AT) ?[\])}>] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[({<] ?(?:dot|DOT) ?[\])}>]) ?[A-Za-z0-9-]{2,63}){1,4}")),
+    # "at" in brackets, or bare before a host without spaces around its dots.
+    (0, re.compile(r"[aA][tT](?:(?<=[ \[({<][aA][tT]) ?[\])}>] ?" + _HOST + "(?:" + _DOT.replace("{plain}", r" ?\. ?") + "){1,4}"
+                   r"|(?<= [aA][tT]) " + _HOST + "(?:" + _DOT.replace("{plain}", r"\.") + "){1,4})")),
     (1, re.compile(r"[0-9](?<![0-9.][0-9])[0-9]{0,2}(?: \. ?|\[\.\]|, ?)[0-9]{1,3}(?:(?: \. ?|\[\.\]|, ?)[0-9]{1,3}){2}(?![0-9])")),
     (2, re.compile(r"[0-9](?<![0-9][0-9])(?:[ .-]?[0-9]){11,18}(?![0-9])")),
-    (3, re.compile(r"[(0-9](?<![0-9+][(0-9])(?:[ ().-]{0,2}[0-9]){8,13}(?![0-9])")),
+    (3, re.compile(r"[(0-9](?<![0-9+][(0-9])(?:[ ()./-]{0,3}[0-9]){5,13}(?![0-9])")),
 ]
+#: The name before a spelled-out sign, up to its "at": with an opening bracket, and without.
+NAMES = {True: re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[({<] ?$"), False: re.compile(r"[A-Za-z0-9._%+-]{1,64} $")}
 CUES = [
     ("mail", "e-mail", "contact", "write to", "reach"), ("ip", "host", "server", "address", "login from"),
     ("card", "visa", "mastercard", "credit", "payment"), ("tel", "phone", "call", "mobile", "fax", "whatsapp"),
     ("order", "invoice", "no.", "number", "ref", "isbn", "serial", "version", "total", "price", "part", "id"),
 ]
 FEATURES = ["kind", "digits", "length", "groups", "longest_group", "luhn", "parentheses", "zero_or_plus", "spelled", "cue_email",
-            "cue_ip", "cue_card", "cue_phone", "cue_other"]
+            "cue_ip", "cue_card", "cue_phone", "cue_other", "slashes", "first_group", "last_group", "spelled_dot", "brackets", "year"]
 CONTEXT = 24
 
 
@@ -95,12 +101,12 @@ def candidates(text: str, taken: list[Span]) -> list[tuple[Span, list[float]]]:
     for kind, pattern in GENERATORS:
         for m in pattern.finditer(text):
             start, end = m.span()
-            if kind == 0:  # the name stands before the spelled-out sign
-                start -= 1
-                while start > 0 and text[start - 1] in LOCAL and m.start() - start < 65:
-                    start -= 1
-                if m.start() - 1 == start:
+            if kind == 0:
+                from_ = max(0, start - 67)
+                name = NAMES[text[start + 2 : start + 4].strip()[:1] in tuple("])}>")].search(text[from_:start])
+                if not name:
                     continue
+                start = from_ + name.start()
             if not any(start < e and s < end for s, _, e in taken):
                 proposed.append(((start, kind, end), _features(text, start, kind, end)))
     return proposed
@@ -114,10 +120,13 @@ def _features(text: str, start: int, kind: int, end: int) -> list[float]:
     return [
         float(kind), float(len(digits)), float(end - start), float(len(groups)), float(max(map(len, groups), default=0)),
         float(len(digits) > 11 and passes_luhn(digits)), float("(" in body), float(body[0] in "0+"), float("at" in body.lower()), *cues,
+        float(body.count("/")), float(len(groups[0]) if groups else 0), float(len(groups[-1]) if groups else 0),
+        float(bool(re.search("[ \\[({<]dot", body.lower()))), float(any(c in body for c in "[({<")),
+        float(any(len(g) == 4 and g[:2] in ("19", "20") for g in groups)),
     ]
 
 
-def labelled_examples(seed: int = 7, size: int = 1500) -> list[tuple[str, int, int, float]]:
+def labelled_examples(seed: int = 7, size: int = 6000) -> list[tuple[str, int, int, float]]:
     """Training texts made up for this purpose: (text, kind, start of the span, 1 if personal)."""
     rnd = random.Random(seed)
     words = "the letter of and was here when some other people went along with this very old house".split()
@@ -126,16 +135,20 @@ def labelled_examples(seed: int = 7, size: int = 1500) -> list[tuple[str, int, i
         return re.sub("9", lambda _: str(rnd.randint(0, 9)), pattern)
 
     personal = {
-        0: (["jo.reed99 [at] example [dot] com", "ann (at) mail9.example.org", "lee_9 [at] example.net"], CUES[0] + ("",)),
+        0: (["jo.reed99 [at] example [dot] com", "ann (at) mail9.example.org", "lee_9 [at] example.net", "kim[at]example.com", "jo.reed99(at)example(dot)org",
+             "ann at example dot com", "lee_9 at mail dot example dot net", "kim.lee at example.com"], CUES[0] + ("",)),
         1: (["99 . 99 . 9 . 99", "10[.]99[.]9[.]99"], CUES[1]),
         2: (["9999 9999 9999 9999", "9999-9999-9999-9999", "9999999999999999", "9999.9999.9999.9999"], CUES[2]),
-        3: (["(999) 555-9999", "999-555-9999", "0999 555 9999", "09999 999999"], CUES[3]),
+        3: (["(999) 555-9999", "999-555-9999", "0999 555 9999", "09999 999999", "099/99999999", "0999 / 999999", "999-9999", "555 9999",
+             "99 99 99", "999999"], CUES[3]),
     }
     other = {
-        0: (["(at) noon", "(at) example", "[at] 9.99"], ("met", "price", "")),
+        0: (["(at) noon", "(at) example", "[at] 9.99", "look at example.com", "sold at 9.99", "stay at 99.99", "was at shop.example.org"],
+            ("met", "price", "")),
         1: (["9, 99, 99, 9", "99, 9, 9, 99"], CUES[4] + ("", "scores")),
         2: (["9999999999999999", "9999999999999", "9999-9999-9999-9"], CUES[4] + ("", "", "")),
-        3: (["9999999999", "999-9-99-999999", "2099-09-99 99.99", "99999999999"], CUES[4] + ("", "", "")),
+        3: (["9999999999", "999-9-99-999999", "2099-09-99 99.99", "99999999999", "2099-09-99", "09/09/2099", "99.09.2099", "1999-2099",
+             "2099/99", "999999", "9999999", "99 999 999", "999.999", "999-9999"], CUES[4] + ("", "", "")),
     }
     made = []
     for _ in range(size):
@@ -227,7 +240,7 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 #: Every span holds a digit, an @ or a spelled-out one.
-_MARKED = r"[0-9@]|[\[({<] ?(?:at|AT)"
+_MARKED = r"[0-9@]|[ \[({<][aA][tT](?: ?[\])}>]| [A-Za-z0-9-]+(?:\.| ?[\[({<] ?(?i:dot)| (?i:dot) ))"
 
 
 def find_personal_data(docs: DataFrame, model: CandidateModel, text_col: str = "text", spans: str = "spans",

@@ -200,6 +200,17 @@ def test_candidates_add_loose_notations_and_leave_other_numbers(spark):
         1: "call me: <PHONE> ok", 2: "write to <EMAIL> now", 3: "order 1234567890 of 2021-03-04", 4: None}
 
 
+def test_candidates_cover_spelled_out_addresses_slashes_and_short_numbers(spark):
+    model = personal_data.train_candidate_model(spark)
+    # Invented people and numbers.
+    texts = {"mail jane[at]example.com now": "mail <EMAIL> now", "write to jane at example dot com please": "write to <EMAIL> please",
+             "phone: 030/12345678 ok": "phone: <PHONE> ok", "call 555-1234 today": "call <PHONE> today",
+             "we met at noon. Then it rained": None, "from 12/03/2021 to 2021-03-04": None, "the price is 1999-2005": None,
+             "it was sold at 9.50 there": None, "order 1234567 left": None}
+    found = personal_data.find_personal_data(spark.createDataFrame([(t, t) for t in texts], "was string, text string"), model, redacted=True)
+    assert {r.was: r.text for r in found.collect()} == {t: new or t for t, new in texts.items()}
+
+
 def test_rule_measurements_and_ablation(docs, texts):
     ledger = quality_ledger.record_failures(quality_ledger.measure_texts(docs)).cache()
     found = {r.doc_id: r for r in ledger.collect()}
