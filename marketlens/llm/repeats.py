@@ -30,6 +30,7 @@ from marketlens.llm.text_windows import _BYTE_VALUES, Block, Words, byte_span_ha
 
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
+MOST_WINDOWS = 255
 FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u4"}
 PACKED = "part int, " + ", ".join(f"{f} binary" for f in FIELDS)
 FOUND = "id long, tag long, open boolean, starts binary, counts binary"
@@ -105,6 +106,11 @@ def seed_records(block: Block, ids: np.ndarray, tags: np.ndarray, scheme: Scheme
     changes[1:] = (places[1:] != places[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1]
     first = np.flatnonzero(changes & inside)
     last = np.flatnonzero(inside & np.append(changes[1:] | ~inside[1:], True))
+    # A record counts its windows in one byte, so longer stretches become several records.
+    pieces = -(-(last - first + 1) // MOST_WINDOWS)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = np.repeat(first, pieces) + nth * MOST_WINDOWS
+    last = np.minimum(np.repeat(last, pieces), first + MOST_WINDOWS - 1)
     row, key = row[first], seeds[places[first]]
     content = span_hashes(values, first, last + scheme.size)
     return Records(ids[row], tags[row], (first - offsets[row]).astype("u4"), (last - first + 1).astype("u1"), key,

@@ -93,6 +93,16 @@ def test_repeated_byte_strings_equal_a_scan_of_all_windows(docs, texts):
     assert all(len(r.kept) + sum(s.end - s.start for s in r.removed) == len((r.text or "").encode()) for r in found)
 
 
+def test_long_minimum_lengths_find_the_whole_repeat(spark):
+    rnd, rows, expected = random.Random(5), [], {}
+    for i in range(0, 16, 2):
+        shared, *own = ("".join(rnd.choices(string.ascii_lowercase, k=1200)) for _ in range(3))
+        rows += [(i, own[0] + "A" + shared), (i + 1, own[1] + "B" + shared + "C")]
+        expected |= {i: (own[0] + "A" + shared).encode(), i + 1: (own[1] + "BC").encode()}
+    found = substring_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), min_bytes=900)
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == expected
+
+
 def test_linked_groups_equal_all_pairs(docs, texts):
     sets, parent = {i: shingles(t) for i, t in texts}, {i: i for i, _ in texts}
 
