@@ -1,10 +1,10 @@
-"""Remove passages that occurred before, by seed and extend over words.
+"""Remove passages that occurred before, found by shared anchors.
 
 Documents are joined on winnowed anchors: of the five-word shingles in every
-window of `MIN_WORDS` words, the one with the smallest hash.  From an anchor
-the match is extended to both sides as far as the words agree, and stretches
-that reach the minimum length are repeats.  `repeats` does this for all
-documents at once.
+window of `MIN_WORDS` words, the one with the smallest hash.  Stretches around
+equal anchors are compared as a whole, and where they differ, window by window.
+Repeated windows that overlap make up the longest repeats.  `repeats` does this
+for all documents at once.
 """
 
 from __future__ import annotations
