@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     byte_bpe,
+    fill_middle,
     fingerprints,
     jaccard_join,
     passage_dedup,
@@ -128,3 +129,13 @@ def quality_rule_ledger(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
         (~base_failed & ~quality_ledger.fails_policy(QUALITY_POLICY)).alias("kept"), "failures",
     )
+
+
+def fill_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, and rebuild its text from the result."""
+    made = fill_middle.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"), keep=["doc_id"])
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
