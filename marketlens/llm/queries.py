@@ -8,6 +8,7 @@ made, so that runs can be compared without storing texts again.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ from marketlens.llm import (
     quality_ledger,
     quality_model,
     source_mixing,
+    spelling_variants,
     substring_dedup,
     url_filter,
+    web_archive,
 )
+from marketlens.session import work_folder
 
 URL_RULES = {
     "org/": "allow",
@@ -36,6 +40,7 @@ URL_RULES = {
 SOURCE_WEIGHTS = [5, 2, 1]
 RANK_FILE = "byte_bpe_50k.tiktoken"
 QUALITY_POLICY = "2024-07"
+CAPTURED_AT = "2024-07-01T00:00:00Z"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -139,3 +144,16 @@ def fill_middle_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored, 256).alias("restored_sha256"),
     )
+
+
+def spelling_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, each with the more frequent spelling it is probably a variant of."""
+    counts = spelling_variants.count_words(read_table(spark, root, "documents"))
+    return spelling_variants.group_variants(counts).select("word", "n", "n_near", "form", "form_n", "root")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives in a new folder, and read their records back."""
+    folder = work_folder(spark, f"archives-{uuid.uuid4().hex}")
+    packages = web_archive.write_packages(read_table(spark, root, "pages"), folder, CAPTURED_AT)
+    return web_archive.read_packages(packages, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
