@@ -9,11 +9,10 @@ of letters form a group, and only its members are compared.  Where a group is
 large, the window is halved again, until the group is small or one letter wide;
 so no task has to hold a large part of the vocabulary.
 
-Within a group the words are scanned in sorted order.  For each one, rows of the
-edit matrix against all members are kept, three cells wide, since cells further
-from the diagonal stand for more than one edit.  The next word reuses the rows
-of the letters that it shares with the last one.  A member whose row exceeds one
-edit skips all words with that beginning.
+Within a group the words are sorted.  Rows of the edit matrix are three cells
+wide, since cells further from the diagonal stand for more than one edit.  Words
+that begin alike share the rows of these letters, so a row is computed once for a
+whole range of the list.  A word whose row exceeds one edit skips the range.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,8 @@ HELD_WORDS = 200_000
 PIECE = 1 << 20
 #: Groups with more words than this are split.
 LARGE_GROUP = 20_000
+#: Letters of the words that are compared at a time; a group is always compared as a whole.
+HELD_CELLS = 1 << 20
 FAR = 2
 COUNTS = "word string, n long"
 NEAR = "word string, n_near long, form string, form_n long"
@@ -132,94 +134,113 @@ def _groups(words: DataFrame, large: int) -> DataFrame:
         groups = _halved(groups.join(wide, GROUP, "left_semi")).checkpoint()
 
 
-def near_pairs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all ordered pairs in a sorted list of distinct words that differ by one edit."""
-    sizes = np.array([len(w) for w in words])
-    # Two cells of padding, which equal no letter, save a check at the end of each row.
-    letters = np.full((len(words), sizes.max() + 3), -1, dtype=np.int32)
-    for i, word in enumerate(words):
-        letters[i, 1 : len(word) + 1] = np.frombuffer(word.encode("utf-32-le"), dtype=np.int32)
-    everyone = np.arange(len(words))
-    start = np.zeros((3, len(words)), dtype=np.int8)
-    start[0], start[2] = FAR, 1
-    # rows[d] holds the members still within one edit after d letters, with their three cells.
-    rows, left, right = [(everyone, start)], [], []
-    shared = np.zeros(len(words), dtype=np.int64)
-    shared[1:] = np.cumprod((letters[1:, 1:-1] == letters[:-1, 1:-1]), axis=1).sum(axis=1)
-    for i, word in enumerate(words):
-        del rows[shared[i] + 1 :]
-        # The word itself always stays; nothing is near once it is alone.
-        while len(rows) <= sizes[i] and len(rows[-1][0]) > 1:
-            d = len(rows)
-            members, (a, b, c) = rows[-1]
-            unlike = letters[members, d - 1 : d + 2].T != letters[i, d]
-            a = np.minimum(a + unlike[0], b + 1)
-            new_b = np.minimum(np.minimum(b + unlike[1], a + 1), c + 1)
-            c = np.minimum(c + unlike[2], new_b + 1)
-            cells = np.stack([a, new_b, c])
-            near = cells.min(axis=0) < FAR
-            rows.append((members[near], cells[:, near]))
-        if len(rows) > sizes[i]:
-            members, cells = rows[sizes[i]]
-            step = sizes[members] - sizes[i]
-            fits = np.abs(step) < 2
-            members, step = members[fits], step[fits]
-            found = members[(cells[:, fits][step + 1, np.arange(len(step))] < FAR) & (members != i)]
-            left.append(np.full(len(found), i))
-            right.append(found)
-    return np.concatenate([everyone[:0], *left]), np.concatenate([everyone[:0], *right])
-
-
-def _compare(words: list[str], counts: np.ndarray, size: int, low: int, high: int) -> Iterator[tuple[str, int, str, int]]:
-    """Each word of a group with its near words there: how many, and the most frequent one."""
-    after = max(size - high, 0)
-    one, two = near_pairs([w[low : len(w) - after] for w in words])
-    sizes = np.array([len(w) for w in words])
-    # Pairs of the longer words belong to another group, and an edit just outside the window to another half.
-    fits = np.minimum(sizes[one], sizes[two]) == size
+def near_pairs(letters: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all ordered pairs of words that are in one group and differ by one edit.
+
+    `letters` has a row for every word, with one cell of padding before its letters
+    and two or more after.  Words of a group are neighbours, distinct and sorted;
+    `first` marks where groups begin.
+
+    A beginning of d letters, shared by the words from `start` to `end`, has one matrix
+    row for each member of the group that is still within one edit of it.  The rows
+    of all groups are computed together, one letter deeper at a time.
+    """
+    n = len(sizes)
+    shared = np.zeros(n, dtype=np.int64)
+    shared[1:] = np.argmin(letters[1:, 1:] == letters[:-1, 1:], axis=1)
+    edges = np.append(np.flatnonzero(first), n)
+    group = np.cumsum(first) - 1
+    start, end, member = edges[group], edges[group + 1], np.arange(n)
+    # Cells d - 1, d and d + 1 of row d; all others stand for more than one edit.
+    cells = np.array([[FAR], [0], [1]], dtype=np.int8).repeat(n, axis=1)
+    left, right, d = [], [], 0
+    while len(member):
+        whole = np.append(np.flatnonzero(sizes == d), n)
+        word, step = whole[np.searchsorted(whole, start)], sizes[member] - d
+        near = np.flatnonzero((word < end) & (np.abs(step) < 2) & (word != member))
+        near = near[cells[step[near] + 1, near] < FAR]
+        left.append(word[near])
+        right.append(member[near])
+
+        d += 1
+        begins = first | (shared < d)
+        edges = np.append(np.flatnonzero(begins), n)
+        starts = np.flatnonzero(begins & (sizes >= d))
+        low = np.searchsorted(starts, start)
+        onward = np.searchsorted(starts, end) - low
+        row = np.repeat(np.arange(len(member)), onward)
+        start = starts[np.arange(len(row)) + (low - np.cumsum(onward) + onward)[row]]
+        end, member = edges[np.searchsorted(edges, start) + 1], member[row]
+        unlike = [letters[member, d + i] != letters[start, d] for i in (-1, 0, 1)]
+        a, b, c = cells[:, row]
+        a = np.minimum(a + unlike[0], b + 1)
+        b = np.minimum(np.minimum(b + unlike[1], a + 1), c + 1)
+        c = np.minimum(c + unlike[2], b + 1)
+        # A row above one edit ends here, and so does that of a word with only itself.
+        stays = (np.minimum(np.minimum(a, b), c) < FAR) & ((end - start > 1) | (start != member))
+        start, end, member, cells = start[stays], end[stays], member[stays], np.stack([a, b, c])[:, stays]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _letters(words: pa.Array, low: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The code points of each word from place `low` on, `sizes` of them, padded with -1."""
+    whole = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), dtype=np.int32)
+    lengths = pc.utf8_length(words).to_numpy()
+    row = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    letters = np.full((len(words), sizes.max(initial=0) + 4), -1, dtype=np.int32)
+    letters[row, place + 1] = whole[(np.cumsum(lengths) - lengths + low)[row] + place]
+    return letters
+
+
+def _compare(rows: pa.Table, first: np.ndarray) -> pa.RecordBatch:
+    """Each word of some groups with its near words in the group: how many, and the most frequent one."""
+    rows = rows.combine_chunks()
+    size, low, high, n = (rows[c].to_numpy() for c in ("size", "low", "high", "n"))
+    words = pa.concat_arrays(rows["word"].chunks) if len(rows) else pa.array([], pa.string())
+    lengths = pc.utf8_length(words).to_numpy()
+    inside = lengths - low - np.maximum(size - high, 0)
+    letters = _letters(words, low, inside)
+    one, two = near_pairs(letters, inside, first)
+    # Pairs of the longer words belong to another group, and an edit just behind the window to its other half.
+    place = np.argmax(letters[one, 1:] != letters[two, 1:], axis=1)
+    fits = (np.minimum(lengths[one], lengths[two]) == size[one]) & (place < (high - low)[one])
     one, two = one[fits], two[fits]
-    inside = [_first_difference(words[a], words[b]) < high for a, b in zip(one, two)]
-    one, two = one[inside], two[inside]
-    # The list is sorted, so the first of the largest counts is the smallest word.
-    order = np.lexsort((two, -counts[two], one))
+    # Words are sorted, so the first of the largest counts is the smallest word.
+    order = np.lexsort((two, -n[two], one))
     one, two = one[order], two[order]
-    firsts = np.flatnonzero(np.append(True, one[1:] != one[:-1])) if len(one) else one
-    for first, n in zip(firsts, np.diff(np.append(firsts, len(one)))):
-        yield words[one[first]], int(n), words[two[first]], int(counts[two[first]])
+    best = np.flatnonzero(np.diff(one, prepend=-1))
+    columns = [words.take(pa.array(one[best])), pa.array(np.diff(np.append(best, len(one)))), words.take(pa.array(two[best])), pa.array(n[two[best]])]
+    return pa.RecordBatch.from_arrays(columns, ["word", "n_near", "form", "form_n"])
 
 
-def _first_difference(a: str, b: str) -> int:
-    for i, (x, y) in enumerate(zip(a, b)):
-        if x != y:
-            return i
-    return min(len(a), len(b))
+def _group_starts(rows: pa.Table) -> np.ndarray:
+    first = np.ones(len(rows), dtype=bool)
+    if len(rows):
+        first[1:] = False
+        for c in GROUP:
+            first[1:] |= pc.not_equal(rows[c].slice(1), rows[c].slice(0, len(rows) - 1)).to_numpy()
+    return first
 
 
 def near_words(words: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
     """(word, n_near, form, form_n) for each word with near ones: how many, and the most frequent, ties to the smallest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, members, counts, found = None, [], [], []
-        names = [f.split()[0] for f in NEAR.split(", ")]
-
-        def packed() -> pa.RecordBatch:
-            columns = zip(*found) if found else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))], names)
-
+        held, cells = [], 0
         for batch in batches:
-            *keys, word, n = (batch.column(c).to_pylist() for c in (*GROUP, "word", "n"))
-            for k, w, m in zip(zip(*keys), word, n):
-                if k != key:
-                    if len(members) > 1:
-                        found.extend(_compare(members, np.array(counts), *key[:3]))
-                    key, members, counts = k, [], []
-                members.append(w)
-                counts.append(m)
-            yield packed()
-            found.clear()
-        if len(members) > 1:
-            found.extend(_compare(members, np.array(counts), *key[:3]))
-        yield packed()
+            held.append(batch)
+            cells += len(batch) * (pc.max(batch.column("size")).as_py() or 0) if len(batch) else 0
+            if cells > HELD_CELLS:
+                rows = pa.Table.from_batches(held)
+                first = _group_starts(rows)
+                # The last group may go on in the next batch.
+                last = int(np.flatnonzero(first)[-1])
+                yield _compare(rows.slice(0, last), first[:last])
+                held, cells = rows.slice(last).to_batches(), 0
+        if held:
+            rows = pa.Table.from_batches(held)
+            yield _compare(rows, _group_starts(rows))
 
     dealt = _groups(words, large_group).select(*GROUP, "word", "n").repartition(*GROUP).sortWithinPartitions(*GROUP, "word")
     found = dealt.mapInArrow(run, NEAR)
