@@ -11,6 +11,8 @@ Catalyst turns that filter into a partial per-key limit before the shuffle
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,26 @@ def current_orders(order_headers: DataFrame) -> DataFrame:
     return keep_first_per_key(order_headers.select(*cols), "order_id", order)
 
 
+def order_history(order_headers: DataFrame) -> DataFrame:
+    """Every state an order has been in, with the time from which it held and that at which the next one began.
+
+    Versions follow each other by updated_at.  Those that share it are copies, of
+    which `current_orders`' choice counts.  A version that changes nothing but
+    updated_at continues its state; valid_to is NULL for the state that still holds.
+    All three windows use one shuffle and one sort.
+    """
+    state = ["order_date", "customer_id", "seller_id", "order_status"]
+    w = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc_nulls_first(), *[F.col(c).asc_nulls_last() for c in state])
+
+    def differs(columns: list[str]) -> F.Column:
+        return reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in columns])
+
+    first = F.row_number().over(w) == 1
+    versions = order_headers.select("order_id", *state, "updated_at").withColumn("_new", first | differs(["updated_at"])).filter("_new")
+    changes = versions.withColumn("_new", first | differs(state)).filter("_new")
+    return changes.select("order_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(w).alias("valid_to"), *state)
+
+
 def deduplicate_shoppers(shoppers: DataFrame) -> DataFrame:
     """One row per customer_id, the first by first_name, last_name, state, address (NULLs last)."""
     order = [F.col(c).asc_nulls_last() for c in ("first_name", "last_name", "state", "address")]
@@ -93,6 +115,22 @@ FROM (
 WHERE rn = 1
 """
 
+ORDER_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT ON (order_id, updated_at) *
+  FROM order_headers ORDER BY order_id, updated_at, order_date, customer_id NULLS LAST, seller_id NULLS LAST, order_status NULLS LAST),
+numbered AS (
+  SELECT *, struct_pack(d := order_date, c := customer_id, s := seller_id, o := order_status) AS state,
+         row_number() OVER (PARTITION BY order_id ORDER BY updated_at) AS n
+  FROM versions),
+changes AS (
+  SELECT a.* FROM numbered a LEFT JOIN numbered b ON a.order_id = b.order_id AND a.n = b.n + 1
+  WHERE b.n IS NULL OR a.state IS DISTINCT FROM b.state)
+SELECT order_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to,
+       order_date, customer_id, seller_id, order_status
+FROM changes
+"""
+
 DEDUPLICATED_SHOPPERS_SQL = """
 SELECT customer_id, first_name, last_name, state, address
 FROM (

@@ -24,6 +24,7 @@ from marketlens.functions.expressions import (
 )
 from marketlens.operators.curation import REPORT_VIEWS_SQL
 from marketlens.sources.schemas import (
+    PAYMENT_FAILED,
     PAYMENT_REFUNDED,
     PAYMENT_SUCCEEDED,
     STATUS_CANCELLED,
@@ -197,6 +198,34 @@ SELECT * FROM k WHERE issue IS NOT NULL
 """
 
 
+def checkout_payment_retries(m: Marketplace) -> DataFrame:
+    """Per customer and month, failed payment attempts on orders paid the same day or later, and these orders.
+
+    An attempt is followed by a success exactly if it is not later than the
+    order's last one, so one date per order replaces the join of its payments.
+    """
+    dated = m.payments.filter(F.col("payment_date").isNotNull())
+    paid = dated.filter(loosely("payment_status", PAYMENT_SUCCEEDED)).groupBy("order_id").agg(F.max("payment_date").alias("_paid_on"))
+    failed = dated.filter(loosely("payment_status", PAYMENT_FAILED)).select("order_id", "payment_date").join(paid, "order_id")
+    buyers = m.orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    month = F.trunc("payment_date", "month").alias("month")
+    per_order = failed.filter("payment_date <= _paid_on").groupBy("order_id", month).agg(F.count(F.lit(1)).alias("_attempts"))
+    return per_order.join(buyers, "order_id").groupBy("customer_id", "month").agg(
+        F.sum("_attempts").alias("failed_attempts"), F.count(F.lit(1)).alias("orders"))
+
+
+CHECKOUT_PAYMENT_RETRIES_SQL = REPORT_VIEWS_SQL + """
+SELECT o.customer_id, CAST(date_trunc('month', f.payment_date) AS DATE) AS month, count(*) AS failed_attempts,
+       count(DISTINCT f.order_id) AS orders
+FROM payments f JOIN cur_orders o ON f.order_id = o.order_id
+WHERE lower(trim(f.payment_status)) = 'payment failed' AND o.customer_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM payments s WHERE s.order_id = f.order_id AND lower(trim(s.payment_status)) = 'payment successed'
+              AND s.payment_date >= f.payment_date)
+GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------------------
 def orders_without_payment(m: Marketplace) -> DataFrame:
     """Current orders with no payment record at all."""
     paid_orders = m.payments.select("order_id").filter(F.col("order_id").isNotNull()).distinct()

@@ -26,7 +26,8 @@ from marketlens.operators import (
     sales,
     sellers,
 )
-from marketlens.plans import refresh
+from marketlens.functions.expressions import to_date
+from marketlens.plans import backfill, refresh
 from marketlens.session import work_folder
 from marketlens.sources.tables import Marketplace, read_table, table_path
 from marketlens.streaming.order_stream import OrderStreamState, run_order_stream
@@ -42,6 +43,10 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     return curation.current_orders(read_table(spark, root, "order_headers"))
 
 
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    return curation.order_history(read_table(spark, root, "order_headers"))
+
+
 def clean_shoppers(spark: SparkSession, root: str) -> DataFrame:
     return curation.clean_shoppers(read_table(spark, root, "shoppers"))
 
@@ -211,6 +216,10 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.payment_reconciliation(_m(spark, root))
 
 
+def checkout_payment_retries(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.checkout_payment_retries(_m(spark, root))
+
+
 def orders_without_payment(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.orders_without_payment(_m(spark, root))
 
@@ -308,6 +317,23 @@ def load_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
     return refresh.load_marketplace_tables(spark, root, _work(spark, root, "load"))
 
 
+def load_with_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.load_with_constraints(spark, root, _work(spark, root, "constraints"))
+
+
+def recreate_tables(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.recreate_tables(spark, root, _work(spark, root, "store"))
+
+
+def publish_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.publish_sales_mart(spark, root, _work(spark, root, "mart"))
+
+
+def backfill_dated_reports(spark: SparkSession, root: str, first_run: str = "2023-01-01", last_run: str = AS_OF) -> DataFrame:
+    dates = backfill.first_of_months(to_date(first_run), to_date(last_run))
+    return backfill.backfill_dated_reports(_m(spark, root), _work(spark, root, "backfill"), dates)
+
+
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.nightly_refresh(spark, root, _work(spark, root, "nightly"))
 
@@ -320,6 +346,16 @@ def allocate_orders(spark: SparkSession, root: str) -> DataFrame:
     return allocation.allocate_orders(_m(spark, root))
 
 
+def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return allocation.decrement_stock(m.stock_levels, allocation.placed_lines(allocation.allocate_orders(m), AS_OF))
+
+
+def unmet_demand(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return allocation.unmet_demand(allocation.decide(m, m.order_requests), m.products)
+
+
 def place_orders(spark: SparkSession, root: str) -> DataFrame:
     return refresh.place_orders(spark, root, _work(spark, root, "placement"), as_of=AS_OF)
 
@@ -338,6 +374,10 @@ def stream_orders(spark: SparkSession, root: str, folder: str | None = None) ->
     return _order_stream(spark, root, folder).read_decisions(spark).orderBy("seq")
 
 
+def stream_hourly_outcomes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _order_stream(spark, root, folder).read_hourly_outcomes(spark).orderBy("hour")
+
+
 def stream_low_stock_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     return _order_stream(spark, root, folder).read_alerts(spark).orderBy("seq")
 

@@ -12,23 +12,28 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
     allocation,
+    constraints,
     curation,
     customers,
     fulfilment,
     inventory,
+    mart,
     quality,
     sales,
     sellers,
 )
+from marketlens.session import write_once
 from marketlens.sources.csv_feeds import read_feed, write_feed
 from marketlens.sources.schemas import MODEL_TABLES, SPECS
-from marketlens.sources.tables import Marketplace, read_table
+from marketlens.sources.storage import publish, read_published
+from marketlens.sources.tables import Marketplace, create_tables, read_table, table_path
 
 CURATIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "shoppers": curation.clean_shoppers,
@@ -79,6 +84,9 @@ REPORTS: dict[str, Callable[[Marketplace], DataFrame]] = {
     "revenue_decline_mildest": sales.revenue_decline_mildest,
 }
 
+# Those that depend on the run date.
+DATED_REPORTS = ("monthly_sales", "inactive_sellers", "inactive_seller_history", "inactive_seller_summary")
+
 
 def _replace(df: DataFrame, path: str) -> DataFrame:
     """Write `df` to `path`, replacing what was there, and return the written copy."""
@@ -86,28 +94,73 @@ def _replace(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_curated_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write curated copies of the nine raw tables under `<out_dir>/curated` and return them by name.
+
+    Curation de-duplicates shoppers (filling the address placeholder), reduces
+    order headers to their current version, labels missing payment statuses and
+    adds each order line's value; the other tables are published unchanged.
+    """
+    return {
+        spec.name: _replace(CURATIONS.get(spec.name, lambda df: df)(read_table(spark, root, spec.name)), os.path.join(out_dir, "curated", spec.name))
+        for spec in MODEL_TABLES
+    }
+
+
 def load_marketplace_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Read the nine raw tables, publish curated copies and the three check reports.
 
-    Curation de-duplicates shoppers (filling the address placeholder),
-    reduces order headers to their current version, labels missing payment
-    statuses and adds each order line's value; the other tables are
-    published unchanged.  No row is dropped for failing a check: the checks
-    are written beside the tables under `<out_dir>/checks`.
+    No row is dropped for failing a check: the checks are written beside the
+    tables under `<out_dir>/checks`.
     Returns one row per table with raw and published row counts.
     """
     m = Marketplace(spark, root)
-    counts = []
-    for spec in MODEL_TABLES:
-        raw = read_table(spark, root, spec.name)
-        curated = CURATIONS.get(spec.name, lambda df: df)(raw)
-        published = _replace(curated, os.path.join(out_dir, "curated", spec.name))
-        counts.append((spec.name, raw.count(), published.count()))
+    counts = [(name, m.raw(name).count(), table.count()) for name, table in publish_curated_tables(spark, root, out_dir).items()]
     for name, check in CHECKS.items():
         _replace(check(m), os.path.join(out_dir, "checks", name))
     return spark.createDataFrame(counts, "table_name string, raw_rows bigint, curated_rows bigint")
 
 
+def load_with_constraints(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Load the nine tables as their declared widths and links would accept them.
+
+    Accepted rows go to `<out_dir>/accepted/<table>.parquet`, which can serve as
+    the root of any other job.  Rejected rows go to `<out_dir>/quarantine/<table>`
+    with all their columns and their violations.  Returns one row per rejected
+    row and offending column.
+    """
+    accepted, rejected = {}, []
+    for name, curated in publish_curated_tables(spark, root, out_dir).items():
+        # Stored once, so that the joins with the parents run once for both outputs.
+        flagged = write_once(constraints.flag_violations(curated, name, accepted))
+        fine = F.size(constraints.VIOLATIONS) == 0
+        accepted[name] = _replace(flagged.filter(fine).drop(constraints.VIOLATIONS), table_path(os.path.join(out_dir, "accepted"), name))
+        quarantined = _replace(flagged.filter(~fine), os.path.join(out_dir, "quarantine", name))
+        rejected.append(constraints.violation_rows(quarantined, name))
+    return reduce(DataFrame.unionByName, rejected)
+
+
+def recreate_tables(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Fill the tables under `store` with the rows of `root`, then drop and create them empty as declared.
+
+    Returns each table's columns, and its rows before and after.
+    """
+    rows = []
+    for spec in MODEL_TABLES:
+        before = _replace(read_table(spark, root, spec.name), table_path(store, spec.name)).count()
+        create_tables(spark, store, [spec.name], replace=True)
+        empty = spark.read.parquet(table_path(store, spec.name))
+        rows.append((spec.name, len(empty.columns), before, empty.count()))
+    return spark.createDataFrame(rows, "table_name string, column_count int, rows_before bigint, rows_after bigint")
+
+
+def publish_sales_mart(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Publish the sales mart by order year, replacing the last version in one step, and return it as read back."""
+    table = mart.sales_mart(Marketplace(spark, root))
+    publish(table.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year"), os.path.join(out_dir, "sales_mart"), ["order_year"])
+    return read_published(spark, os.path.join(out_dir, "sales_mart")).select(*table.columns)
+
+
 def curated_marketplace(spark: SparkSession, root: str, out_dir: str) -> Marketplace:
     """Raw tables of `root`, reusing the current orders and valued lines published under `out_dir`."""
     curated = os.path.join(out_dir, "curated")
@@ -117,9 +170,12 @@ def curated_marketplace(spark: SparkSession, root: str, out_dir: str) -> Marketp
     )
 
 
-def nightly_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+def nightly_refresh(spark: SparkSession, root: str, out_dir: str, as_of: dt.date | str | None = "2024-07-01") -> DataFrame:
     """Load and curate all tables, then write every report to its own folder under `<out_dir>/reports`.
 
+    Reports over a recent period take it back from the run date `as_of`, None
+    for today.
+
     Reports read the raw tables' semantics (NULL statuses and unfilled
     addresses stay visible) but reuse the published current orders and
     order line values.  A failing report raises and fails the run.
@@ -129,7 +185,8 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     m = curated_marketplace(spark, root, out_dir)
     counts = []
     for name, report in REPORTS.items():
-        written = _replace(report(m), os.path.join(out_dir, "reports", name))
+        parameters = {"as_of": as_of} if name in DATED_REPORTS else {}
+        written = _replace(report(m, **parameters), os.path.join(out_dir, "reports", name))
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
@@ -163,16 +220,28 @@ def csv_dimension_roundtrip(spark: SparkSession, root: str, out_dir: str) -> Dat
 
 # ---------------------------------------------------------------------------
 def place_orders(spark: SparkSession, root: str, out_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Decide the order requests of `root`, then publish the three updated tables.
+    """Decide the order requests of `root`, then append the new orders and lines and lower the stock.
 
-    The decisions are written once, as the outcome record
-    `<out_dir>/decisions`; the new order_headers, order_lines and
-    stock_levels under `<out_dir>` are all derived from that written record.
+    The decisions are written once, as the outcome record `<out_dir>/decisions`,
+    from which everything else is derived: the rows to append, in
+    `<out_dir>/new_order_headers` and `<out_dir>/new_order_lines`, and the whole
+    of `<out_dir>/stock_levels`.  Stored orders are never copied, and a rerun
+    replaces what it appended before.  `updated_marketplace` reads the result.
     Returns the placed requests as new order lines.
     """
     m = Marketplace(spark, root)
     decisions = _replace(allocation.allocate_orders(m), os.path.join(out_dir, "decisions"))
     placed = allocation.placed_lines(decisions, as_of)
-    for name, table in allocation.apply_placements(m, placed, as_of).items():
-        _replace(table.select(*[f.name for f in SPECS[name].schema.fields]), os.path.join(out_dir, name))
+    for name, rows in allocation.new_rows(placed, as_of).items():
+        _replace(rows.select(*SPECS[name].schema.names), os.path.join(out_dir, f"new_{name}"))
+    _replace(allocation.decrement_stock(m.stock_levels, placed), os.path.join(out_dir, "stock_levels"))
     return placed
+
+
+def updated_marketplace(spark: SparkSession, root: str, out_dir: str) -> Marketplace:
+    """The tables of `root` after the placements that `place_orders` wrote to `out_dir`."""
+    appended = {
+        name: spark.read.schema(SPECS[name].schema).parquet(table_path(root, name), os.path.join(out_dir, f"new_{name}"))
+        for name in ("order_headers", "order_lines")
+    }
+    return Marketplace(spark, root, **appended, stock_levels=spark.read.parquet(os.path.join(out_dir, "stock_levels")))

@@ -186,6 +186,7 @@ STATUS_CANCELLED = "Cancelled"
 STATUS_RETURNED = "Returned"
 STATUS_IN_PROGRESS = "Inprogress"
 PAYMENT_SUCCEEDED = "Payment Successed"
+PAYMENT_FAILED = "Payment Failed"
 PAYMENT_REFUNDED = "Refunded"
 PAYMENT_PENDING = "Pending"
 ADDRESS_PLACEHOLDER = "xxxx"

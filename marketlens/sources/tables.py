@@ -110,13 +110,17 @@ class Marketplace:
 COLUMN_DEFAULTS: dict[tuple[str, str], str] = {("shoppers", "address"): "xxxx"}
 
 
-def create_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> None:
-    """Create empty, typed tables under `root`; an existing table is never replaced."""
+def create_tables(spark: SparkSession, root: str, names: list[str] | None = None, replace: bool = False) -> None:
+    """Create empty tables under `root` with their declared columns.
+
+    With `replace`, an existing table loses all its rows.  Without it, an existing
+    table is an error and keeps them.
+    """
     from marketlens.sources.schemas import MODEL_TABLES
 
     for spec in MODEL_TABLES:
         if names is None or spec.name in names:
-            spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(table_path(root, spec.name))
+            spark.createDataFrame([], spec.schema).write.mode("overwrite" if replace else "errorifexists").parquet(table_path(root, spec.name))
 
 
 def append_rows(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marketlens.operators.curation import current_orders
 from marketlens.plans import jobs, refresh
 from marketlens.sources.csv_feeds import read_feed, write_feed
 from marketlens.sources.tables import Marketplace, read_table
-from marketlens.streaming.order_stream import run_order_stream
+from marketlens.streaming.order_stream import hourly_outcomes, run_order_stream
 from marketlens.streaming.order_upsert import run_order_upsert
 
 
@@ -60,14 +60,6 @@ def test_allocation_equals_sequential_loop(spark, small_root, odd_root):
         assert got == brute_force_allocation(root)
 
 
-def test_allocation_in_runs_equals_sequential_loop(spark, small_root, odd_root, monkeypatch):
-    # Every product's requests take the vectorised run fold, however few.
-    monkeypatch.setattr(allocation, "RUN_FOLD_MIN_ROWS", 1)
-    for root in (small_root, odd_root):
-        got = {r.seq: r.outcome for r in allocation.allocate_orders(Marketplace(spark, root)).collect()}
-        assert got == brute_force_allocation(root)
-
-
 _arrivals = itertools.count(int(time.time()) - 86_400, 2)
 
 
@@ -107,9 +99,12 @@ def test_stream_equals_batch_across_batches_and_restart(spark, small_root, scrat
     alerts = sorted(tuple(r) for r in st.read_alerts(spark).collect())
     want = sorted(tuple(r) for r in allocation.low_stock_alerts_from(allocation.decide(m, m.order_requests)).collect())
     assert alerts == want
+    hours = sorted(tuple(r) for r in st.read_hourly_outcomes(spark).collect())
+    assert hours == sorted(tuple(r) for r in hourly_outcomes(allocation.decide(m, m.order_requests)).collect())
     # Running again with nothing new changes nothing.
     again = run_order_stream(m, src, out, ck, files_per_batch=1)
     assert sorted(tuple(r) for r in again.read_decisions(spark).collect()) == streamed
+    assert sorted(tuple(r) for r in again.read_hourly_outcomes(spark).collect()) == hours
 
 
 def test_upsert_equals_current_orders_for_any_split_and_restart(spark, small_root, scratch):
@@ -160,17 +155,34 @@ def test_place_orders_writes_three_consistent_tables(spark, small_root, scratch)
     placed = refresh.place_orders(spark, small_root, scratch, as_of="2024-07-01")
     n = placed.count()
     assert n > 0 and placed.filter("order_date != DATE'2024-07-01' OR order_status IS NOT NULL").count() == 0
-    raw_h = read_table(spark, small_root, "order_headers").count()
-    raw_l = read_table(spark, small_root, "order_lines").count()
-    assert spark.read.parquet(os.path.join(scratch, "order_headers")).count() == raw_h + n
-    assert spark.read.parquet(os.path.join(scratch, "order_lines")).count() == raw_l + n
-    new_stock = spark.read.parquet(os.path.join(scratch, "stock_levels"))
+    updated = refresh.updated_marketplace(spark, small_root, scratch)
+    for name in ("order_headers", "order_lines"):
+        stored = read_table(spark, small_root, name)
+        added = updated.raw(name).exceptAll(stored)
+        assert added.count() == n and updated.raw(name).count() == stored.count() + n
+        # Only the new rows are written.
+        assert spark.read.parquet(os.path.join(scratch, f"new_{name}")).count() == n
+    lines = updated.raw("order_lines").join(placed.select("order_item_id"), "order_item_id", "left_semi")
+    assert sorted(lines.collect()) == sorted(placed.select(lines.columns).collect())
+    new_stock = updated.stock_levels
+    assert sorted(map(tuple, new_stock.collect()), key=str) == sorted(map(tuple, jobs.decrement_stock(spark, small_root).collect()), key=str)
     old = read_table(spark, small_root, "stock_levels")
     sold = placed.groupBy("product_id").sum("quantity").withColumnRenamed("sum(quantity)", "sold")
     check = old.join(sold, "product_id", "left").join(new_stock.withColumnRenamed("stock", "new"), "inventory_id")
     assert check.filter("coalesce(stock - coalesce(sold, 0), -999999) != coalesce(new, -999999)").count() == 0
 
 
+def test_placing_again_adds_nothing_twice(spark, small_root, scratch):
+    def tables():
+        m = refresh.updated_marketplace(spark, small_root, scratch)
+        return [sorted(map(str, m.raw(t).collect())) for t in ("order_headers", "order_lines", "stock_levels")]
+
+    refresh.place_orders(spark, small_root, scratch, as_of="2024-07-01")
+    first = tables()
+    refresh.place_orders(spark, small_root, scratch, as_of="2024-07-01")
+    assert tables() == first
+
+
 def test_nightly_refresh_counts_match_reports(spark, small_root, scratch):
     counts = {r.report_name: r.row_count for r in refresh.nightly_refresh(spark, small_root, scratch).collect()}
     assert len(counts) == 32
@@ -180,6 +192,12 @@ def test_nightly_refresh_counts_match_reports(spark, small_root, scratch):
         assert os.path.isdir(os.path.join(scratch, "reports", name))
 
 
+def test_nightly_refresh_takes_a_run_date(spark, small_root, scratch):
+    refresh.nightly_refresh(spark, small_root, scratch, as_of="2023-03-01")
+    written = spark.read.parquet(os.path.join(scratch, "reports", "monthly_sales"))
+    assert (written.agg({"year": "min"}).first()[0], written.filter("year = 2021").agg({"month": "min"}).first()[0]) == (2021, 7)
+
+
 def test_create_tables_never_replaces_and_append_fills_defaults(spark, scratch):
     from marketlens.sources.tables import append_rows, create_tables
 

@@ -114,21 +114,16 @@ def test_seller_return_shares_add_up(spark, sellers_of, ships):
 
 
 @settings(max_examples=300, deadline=None)
-@given(
-    quantities=st.lists(st.one_of(st.none(), st.integers(-3, 15)), min_size=1, max_size=300),
-    top=st.integers(-5, 300),
-    spread=st.integers(0, 10),
-)
-def test_run_fold_equals_row_fold(quantities, top, spread):
-    qnull = np.array([q is None for q in quantities])
-    qv = np.array([0 if q is None else q for q in quantities], dtype="int64")
-    results = []
-    for fold in (allocation._fold_rows, allocation._fold_runs):
-        n = len(quantities)
-        placed, lb, la = np.zeros(n, dtype=bool), np.zeros(n, dtype="int64"), np.zeros(n, dtype="int64")
-        state = fold(qv, qnull, top, top - spread, placed, lb, la, 0, n)
-        results.append((placed.tolist(), lb[placed].tolist(), la[placed].tolist(), state))
-    assert results[0] == results[1]
+@given(quantities=st.lists(st.integers(-3, 15), min_size=1, max_size=300), top=st.integers(-5, 300), spread=st.integers(0, 10))
+def test_fold_in_runs_equals_a_loop_over_requests(quantities, top, spread):
+    n, stock, want = len(quantities), top, []
+    for i, q in enumerate(quantities):
+        if q <= stock:
+            want.append((i, stock - spread, stock - spread - q))
+            stock -= q
+    placed, before, after = np.zeros(n, dtype=bool), np.zeros(n, dtype="int64"), np.zeros(n, dtype="int64")
+    state = allocation._fold_runs(np.array(quantities), top, top - spread, placed, before, after, 0, n)
+    assert [(i, before[i], after[i]) for i in np.flatnonzero(placed)] == want and state == (stock, stock - spread)
 
 
 payment = st.tuples(
