@@ -403,6 +403,10 @@ def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.return_risk_model(_m(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.recommend_products(spark, root, _work(spark, root, "recommendations"))
+
+
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_prediction(_m(spark, root))
 

@@ -26,6 +26,7 @@ from marketlens.operators import (
     inventory,
     mart,
     quality,
+    recommendations,
     sales,
     sellers,
 )
@@ -161,6 +162,14 @@ def publish_sales_mart(spark: SparkSession, root: str, out_dir: str) -> DataFram
     return read_published(spark, os.path.join(out_dir, "sales_mart")).select(*table.columns)
 
 
+def recommend_products(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write product recommendations, and beside them how many came true in the months held out; returns the former."""
+    m = Marketplace(spark, root)
+    recommended = _replace(recommendations.recommend_products(m), os.path.join(out_dir, "recommendations"))
+    _replace(recommendations.recommendation_hits(m, recommended), os.path.join(out_dir, "held_out_hits"))
+    return recommended
+
+
 def curated_marketplace(spark: SparkSession, root: str, out_dir: str) -> Marketplace:
     """Raw tables of `root`, reusing the current orders and valued lines published under `out_dir`."""
     curated = os.path.join(out_dir, "curated")
