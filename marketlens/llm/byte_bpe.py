@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 from functools import lru_cache
 from itertools import islice
 
@@ -35,7 +36,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: Bounds on what a task remembers between texts; a full table starts again from nothing.
+#: Bounds on what a worker process remembers between texts; a full table starts again from nothing.
 MAX_TRANSITIONS = 400_000
 MAX_PIECES = 300_000
 LONGEST_KEPT_PIECE = 100
@@ -222,31 +223,51 @@ def decode_ids(packed: bytes, tokens: np.ndarray) -> str:
     return "".join(parts) + decoder.decode(b"", final=True)
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out: str = "token_ids") -> DataFrame:
+#: The tables of this process, by vocabulary.  A worker process runs many tasks, which all go on with the same ones.
+_kept: dict[str, tuple[PieceIds, np.ndarray]] = {}
+
+
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The bytes of each token, by rank."""
+    table = np.full(max(ranks.values()) + 1, None, dtype=object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out: str = "token_ids",
+                     decoded: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Add `out`, the token ids of every whole text packed as little-endian unsigned 32-bit integers.
 
-    A null or empty text gives empty bytes.  All other columns are kept; a
-    column already named `out` is replaced.  `ranks` must hold all 256 single
-    bytes, and travels to the executors once as a broadcast of the size of the
-    vocabulary.
+    With `decoded`, a column of that name has the text that the ids decode to.  A
+    null or empty text gives empty bytes.  All other columns are kept, or those in
+    `keep`; a column that has an added one's name is replaced.  `ranks` must hold
+    all 256 single bytes, and travels to the executors once as a broadcast of the
+    size of the vocabulary.
     """
     if any(bytes((b,)) not in ranks for b in range(256)):
         raise ValueError("the ranks must hold every single byte")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def start():
-        known = PieceIds(MergeTransducer(shared.value))
-        return lambda inputs: [pa.array([encode_text(t.as_py() or "", known) for t in inputs[0]], pa.binary())]
+        if vocabulary not in _kept:
+            _kept.clear()
+            _kept[vocabulary] = PieceIds(MergeTransducer(shared.value)), token_table(shared.value)
+        known, tokens = _kept[vocabulary]
+
+        def compute(inputs: list[pa.Array]) -> list[pa.Array]:
+            ids = pa.array((encode_text(t.as_py() or "", known) for t in inputs[0]), pa.binary())
+            return [ids] if decoded is None else [ids, pa.array((decode_ids(i.as_py(), tokens) for i in ids), pa.string())]
+
+        return compute
 
-    return add_columns(docs, [F.col(text_col).cast("string")], start, {out: "binary"})
+    return add_columns(docs, [F.col(text_col).cast("string")], start, {out: "binary"} | ({decoded: "string"} if decoded else {}), keep)
 
 
 def decode_documents(coded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add `out`, the text of packed token ids; null ids give an empty text.  Other columns are kept."""
-    table = np.full(max(ranks.values()) + 1, None, dtype=object)
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = coded.sparkSession.sparkContext.broadcast(table)
+    shared = coded.sparkSession.sparkContext.broadcast(token_table(ranks))
 
     @F.pandas_udf("string")
     def decode(packed):

@@ -96,9 +96,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to token ids and decode them again."""
-    ranks = tokenizer_ranks()
-    coded = byte_bpe.encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode_documents(coded, ranks).select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return byte_bpe.encode_documents(docs, tokenizer_ranks(), decoded="decoded", keep=["doc_id"]).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -165,6 +165,9 @@ def test_token_ids_equal_the_public_encoder_and_decode_to_the_text(docs, texts,
     for r in coded:
         ids = [int.from_bytes(r.token_ids[i : i + 4], "little") for i in range(0, len(r.token_ids), 4)]
         assert ids == public.encode_ordinary(r.text or "") and r.decoded == (r.text or "")
+    in_one_pass = byte_bpe.encode_documents(docs, ranks, decoded="back", keep=["doc_id"])
+    assert in_one_pass.columns == ["doc_id", "token_ids", "back"]
+    assert {(r.doc_id, bytes(r.token_ids), r.back) for r in in_one_pass.collect()} == {(r.doc_id, bytes(r.token_ids), r.decoded) for r in coded}
     rnd, known = random.Random(2), byte_bpe.PieceIds(byte_bpe.MergeTransducer(ranks))
     for alphabet in ("ab", "the in", "aab \n", "\x1c\x85\u3000 a", "漢字💥🏽é", "!*# 09"):
         for _ in range(200):
