@@ -31,7 +31,7 @@ from marketlens.llm.text_windows import _BYTE_VALUES, Block, Words, byte_span_ha
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 MOST_WINDOWS = 255
-FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u4"}
+FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u8"}
 PACKED = "part int, " + ", ".join(f"{f} binary" for f in FIELDS)
 FOUND = "id long, tag long, open boolean, starts binary, counts binary"
 
@@ -68,7 +68,7 @@ class Records:
 
 
 def join_records(parts: list[Records]) -> Records:
-    empty = Records(*(np.zeros(0, dtype=t) for t in ("i8", "u4", "u4", "u1", "u8", "u4")))
+    empty = Records(*(np.zeros(0, dtype=t) for t in ("i8", "u4", "u4", "u1", "u8", "u8")))
     return Records(*(np.concatenate([getattr(p, f) for p in [empty, *parts]]) for f in Records.__dataclass_fields__))
 
 
@@ -113,8 +113,8 @@ def seed_records(block: Block, ids: np.ndarray, tags: np.ndarray, scheme: Scheme
     last = np.minimum(np.repeat(last, pieces), first + MOST_WINDOWS - 1)
     row, key = row[first], seeds[places[first]]
     content = span_hashes(values, first, last + scheme.size)
-    return Records(ids[row], tags[row], (first - offsets[row]).astype("u4"), (last - first + 1).astype("u1"), key,
-                   (content >> np.uint64(32)).astype("u4"))
+    # A phrase may stand in a hundred million different surroundings, so their hashes need all 64 bits.
+    return Records(ids[row], tags[row], (first - offsets[row]).astype("u4"), (last - first + 1).astype("u1"), key, content)
 
 
 def window_records(block: Block, ids: np.ndarray, tags: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], scheme: Scheme) -> Records:
@@ -128,7 +128,7 @@ def window_records(block: Block, ids: np.ndarray, tags: np.ndarray, found: list[
     starts += np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
     begins = starts + offsets[row]
     hashes = span_hashes(values, begins, begins + scheme.size)
-    return Records(ids[row], tags[row], starts.astype("u4"), np.ones(len(row), dtype="u1"), hashes, (hashes >> np.uint64(32)).astype("u4"))
+    return Records(ids[row], tags[row], starts.astype("u4"), np.ones(len(row), dtype="u1"), hashes, hashes)
 
 
 def settle(records: Records, within: bool) -> tuple[Records, Records, Records]:

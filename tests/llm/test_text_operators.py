@@ -93,6 +93,16 @@ def test_repeated_byte_strings_equal_a_scan_of_all_windows(docs, texts):
     assert all(len(r.kept) + sum(s.end - s.start for s in r.removed) == len((r.text or "").encode()) for r in found)
 
 
+def test_a_common_phrase_in_many_surroundings_is_no_repeat(spark):
+    # Made-up texts: 36 shared bytes between random letters, so that no two have 50 bytes in common; only the last text is a copy.
+    rnd, n, phrase = random.Random(9), 250_000, "the same thirty-six bytes every time"
+    letters = "".join(rnd.choices(string.ascii_letters, k=60 * n))
+    rows = [(i, letters[60 * i : 60 * i + 30] + phrase + letters[60 * i + 30 : 60 * i + 60]) for i in range(n)]
+    docs = spark.createDataFrame([*rows, (n, rows[7][1])], "doc_id long, text string").repartition(8)
+    found = substring_dedup.remove_repeated_bytes(docs).filter(F.size("removed") > 0)
+    assert [(r.doc_id, bytes(r.kept)) for r in found.collect()] == [(n, b"")]
+
+
 def test_long_minimum_lengths_find_the_whole_repeat(spark):
     rnd, rows, expected = random.Random(5), [], {}
     for i in range(0, 16, 2):
