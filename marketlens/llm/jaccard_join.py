@@ -35,8 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 FRAGMENTS = 4
 
-# A place in the global order: how common the n-gram is (by powers of two), then 46 bits that identify it.
-_ID_BITS = 46
+# A place in the global order: how common the n-gram is (by powers of two), then 57 bits that identify it.
+_ID_BITS = 57
 _PACKED = "part int, nodes binary, sizes binary, counts binary, low binary, high binary"
 
 
@@ -90,7 +90,7 @@ def _deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
                     begins = np.flatnonzero(np.diff(o, prepend=-1))
                     rows.append((int(p), nodes[o[begins]].astype("<i8"), sizes[o[begins]].astype("<u4"),
                                  np.diff(np.append(begins, len(o))).astype("<u4"), (h & np.uint64(0xFFFFFFFF)).astype("<u4"),
-                                 ((h >> np.uint64(32)) & np.uint64(0xFF)).astype("u1")))
+                                 ((h >> np.uint64(32)) & np.uint64((1 << _ID_BITS - 32) - 1)).astype("<u4")))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int32()), *(pa.array([a.tobytes() for a in c], pa.binary()) for c in columns[1:])],
@@ -116,8 +116,8 @@ def _rank_shingles(packed: DataFrame, parts: int) -> DataFrame:
                 counts = np.frombuffer(row["counts"], dtype="<u4")
                 nodes.append(np.repeat(np.frombuffer(row["nodes"], dtype="<i8"), counts))
                 sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype="<u4").astype(np.int64), counts))
-                low, high = np.frombuffer(row["low"], dtype="<u4").astype(np.int64), np.frombuffer(row["high"], dtype="u1")
-                shingles.append(low | high.astype(np.int64) << 32 | (row["part"] & 63) << 40)
+                low, high = (np.frombuffer(row[half], dtype="<u4").astype(np.int64) for half in ("low", "high"))
+                shingles.append(low | high << 32)
         node, size, shingle = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(shingles)
         order = np.lexsort((node, shingle))
         node, size, shingle = node[order], size[order], shingle[order]
@@ -178,12 +178,12 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
 def _fragments(sets: DataFrame) -> DataFrame:
     """(node, size, fragment, piece): each node's n-grams, cut where the global order is cut."""
     # A coarse histogram of the order, at most a few thousand rows whatever the input, gives even cuts.
-    coarse = sets.select(F.explode("shingles").alias("s")).groupBy(F.shiftright("s", 40).alias("range")).count().orderBy("range").collect()
+    coarse = sets.select(F.explode("shingles").alias("s")).groupBy(F.shiftright("s", _ID_BITS - 6).alias("range")).count().orderBy("range").collect()
     total, upto, cuts = sum(r["count"] for r in coarse), 0, []
     for r in coarse:
         upto += r["count"]
         if len(cuts) < FRAGMENTS - 1 and upto * FRAGMENTS >= total * (len(cuts) + 1):
-            cuts.append((r["range"] + 1) << 40)
+            cuts.append((r["range"] + 1) << _ID_BITS - 6)
     ends = [0, *cuts, (1 << 63) - 1]
 
     def cut(low: int, high: int) -> Column:

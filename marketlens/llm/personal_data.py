@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,8 @@ CONTEXT = 24
 
 def candidates(text: str, taken: list[Span]) -> list[tuple[Span, list[float]]]:
     """Proposed spans that do not touch `taken`, with their features."""
+    taken = sorted(taken)
+    starts, furthest = [s for s, _, _ in taken], [0, *accumulate((e for _, _, e in taken), max)]
     proposed = []
     for kind, pattern in GENERATORS:
         for m in pattern.finditer(text):
@@ -107,7 +111,8 @@ def candidates(text: str, taken: list[Span]) -> list[tuple[Span, list[float]]]:
                 if not name:
                     continue
                 start = from_ + name.start()
-            if not any(start < e and s < end for s, _, e in taken):
+            # Of the spans that begin before this one's end, none may reach beyond its start.
+            if furthest[bisect_left(starts, end)] <= start:
                 proposed.append(((start, kind, end), _features(text, start, kind, end)))
     return proposed
 
@@ -221,10 +226,12 @@ def added_spans(text: str, taken: list[Span], model: CandidateModel) -> list[Spa
     if not proposed:
         return []
     margins = model.margins(np.array([f for _, f in proposed]))
+    # These never overlap, so a span can only meet its neighbours.
     chosen: list[Span] = []
     for _, span in sorted((-m, span) for m, (span, _) in zip(margins, proposed) if m >= model.thresholds[span[1]]):
-        if not any(span[0] < e and s < span[2] for s, _, e in chosen):
-            chosen.append(span)
+        at = bisect_left(chosen, span)
+        if (at == 0 or chosen[at - 1][2] <= span[0]) and (at == len(chosen) or span[2] <= chosen[at][0]):
+            chosen.insert(at, span)
     return chosen
 
 

@@ -69,11 +69,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _ngrams(text: Column, mark: str) -> Column:
+    """Every run of characters in each of the sizes, or the whole text where it is shorter."""
     framed = F.concat(F.lit("^"), text, F.lit("$"))
+    characters = F.split(framed, "")
 
     def of_size(size: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - size + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.concat(F.lit(mark), F.substring(framed, i, F.lit(size))))
+        grams = F.transform(characters, lambda c: F.concat(F.lit(mark), c))
+        # Each step adds the next character to all runs at once, so a long text takes time in proportion.
+        for place in range(2, size + 1):
+            grams = F.zip_with(grams, F.slice(characters, F.lit(place), F.size(characters)), lambda run, c: F.concat(run, c))
+        return F.when(F.length(framed) < size, F.array(F.concat(F.lit(mark), framed))).otherwise(F.array_compact(grams))
 
     return F.concat(*[of_size(size) for size in NGRAM_SIZES])
 

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import time
 
 import pyarrow as pa
 import pytest
@@ -261,6 +262,30 @@ def test_url_rules_and_classifier(spark):
     assert all(r.verdict == r.expected for r in url_filter.judge_urls(pages, model, queries.URL_RULES).collect())
 
 
+def test_url_ngrams_equal_slices_and_long_urls_end_soon(spark):
+    texts = ["", "a", "ab", "abc", "a💥é漢b", "x" * 50]
+    made = spark.createDataFrame([(t,) for t in texts], "t string").select("t", url_filter._ngrams(F.col("t"), "h").alias("grams"))
+    for t, grams in made.collect():
+        framed = f"^{t}$"
+        assert grams == ["h" + framed[i : i + n] for n in (3, 4, 5) for i in range(max(1, len(framed) - n + 1))]
+    model = url_filter.train_url_classifier(url_filter.labelled_urls(spark))
+    long = spark.createDataFrame([("http://a.example.org/" + "path/" * 20_000,)], "url string")
+    begun = time.monotonic()
+    assert url_filter.judge_urls(long, model, {}).count() == url_filter.judge_urls(long, model, {}).filter("unwanted IS NOT NULL").count() == 1
+    assert time.monotonic() - begun < 60
+
+
+def test_personal_data_in_a_long_text_ends_soon(spark):
+    # Invented numbers, half of them well-formed; the time for a text grows with its length, not with its square.
+    model, part = personal_data.train_candidate_model(spark), "phone: (555) 123-4567 or +1 555 123 4567 ok, "
+    begun, text = time.monotonic(), part * 30_000
+    sure = personal_data.sure_spans(text)
+    found = sorted(sure + personal_data.added_spans(text, sure, model))
+    one = sorted(personal_data.sure_spans(part) + personal_data.added_spans(part, personal_data.sure_spans(part), model))
+    assert len(one) == 2 and found == [(s + i * len(part), k, e + i * len(part)) for i in range(30_000) for s, k, e in one]
+    assert time.monotonic() - begun < 60
+
+
 def test_quality_model_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (queries.read_table(spark, root, t) for t in ("documents", "labels"))
