@@ -65,8 +65,9 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class MergeTransducer:
     """Bytes in, packed token ids out, with states built on demand."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_transitions: int | None = None):
         self.ranks = ranks
+        self.max_transitions = max_transitions or MAX_TRANSITIONS
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.single = [bytes((byte,)) for byte in range(256)]
@@ -146,7 +147,7 @@ class MergeTransducer:
         return b"".join(reversed(found))
 
     def _step(self, number: int, byte: int) -> tuple[int, bytes]:
-        if len(self.steps) >= MAX_TRANSITIONS:
+        if len(self.steps) >= self.max_transitions:
             number = self._forget(number)
         last, read, ends, starts = self.states[number]
         read += self.single[byte]
@@ -236,7 +237,7 @@ def token_table(ranks: dict[bytes, int]) -> np.ndarray:
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", out: str = "token_ids",
-                     decoded: str | None = None, keep: list[str] | None = None) -> DataFrame:
+                     decoded: str | None = None, keep: list[str] | None = None, max_transitions: int | None = None) -> DataFrame:
     """Add `out`, the token ids of every whole text packed as little-endian unsigned 32-bit integers.
 
     With `decoded`, a column of that name has the text that the ids decode to.  A
@@ -244,16 +245,19 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
     `keep`; a column that has an added one's name is replaced.  `ranks` must hold
     all 256 single bytes, and travels to the executors once as a broadcast of the
     size of the vocabulary.
+
+    A worker remembers `max_transitions` steps of the transducer, 400,000 by default,
+    which take about 200 MB.  Fewer cost time where memory is short.
     """
     if any(bytes((b,)) not in ranks for b in range(256)):
         raise ValueError("the ranks must hold every single byte")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    vocabulary = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+    vocabulary = hashlib.sha256(repr((max_transitions, sorted(ranks.items()))).encode()).hexdigest()
 
     def start():
         if vocabulary not in _kept:
             _kept.clear()
-            _kept[vocabulary] = PieceIds(MergeTransducer(shared.value)), token_table(shared.value)
+            _kept[vocabulary] = PieceIds(MergeTransducer(shared.value, max_transitions)), token_table(shared.value)
         known, tokens = _kept[vocabulary]
 
         def compute(inputs: list[pa.Array]) -> list[pa.Array]:

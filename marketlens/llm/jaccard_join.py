@@ -34,6 +34,8 @@ from marketlens.llm.text_windows import LOWER, Block, byte_span_hashes, find_wor
 SHINGLE_WORDS = 5
 PERCENT = 75
 FRAGMENTS = 4
+#: A worker holds all n-grams of a partition, so these get smaller partitions than other shuffles.
+PARTS_PER_TASK = 3
 
 # A place in the global order: how common the n-gram is (by powers of two), then 57 bits that identify it.
 _ID_BITS = 57
@@ -119,6 +121,7 @@ def _rank_shingles(packed: DataFrame, parts: int) -> DataFrame:
                 low, high = (np.frombuffer(row[half], dtype="<u4").astype(np.int64) for half in ("low", "high"))
                 shingles.append(low | high << 32)
         node, size, shingle = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(shingles)
+        del nodes, sizes, shingles
         order = np.lexsort((node, shingle))
         node, size, shingle = node[order], size[order], shingle[order]
         new = np.ones(len(node), dtype=bool)
@@ -148,7 +151,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     `shingles` are the n-grams that other nodes have too, as sorted places in
     the global order; nodes with too few of them for any link are left out.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, sizes, places = ([np.zeros(0, np.int64)] for _ in range(3))
@@ -159,6 +162,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
                 sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype=np.int64), counts))
                 places.append(np.frombuffer(row["places"], dtype=np.int64))
         node, size, place = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(places)
+        del nodes, sizes, places
         order = np.lexsort((place, node))
         node, size, place = node[order], size[order], place[order]
         begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(node)), bool), node[1:] != node[:-1])))
