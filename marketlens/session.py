@@ -70,6 +70,15 @@ def write_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind finished checkpoints now.
+
+    It does so once the plans that made them are garbage, which on an idle driver
+    may take half an hour, while the files fill the executors' disks.
+    """
+    spark._jvm.System.gc()
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A named sub-folder of the shared folder for one job's outputs."""
     return os.path.join(shared_folder(spark), name)
