@@ -27,10 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text_windows import _BYTE_VALUES, Block, Words, byte_span_hashes, find_words, span_hashes, text_blocks
+from marketlens.session import release_shuffles
 
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 MOST_WINDOWS = 255
+#: A worker holds all records of a partition, so these get smaller partitions than other shuffles.
+PARTS_PER_TASK = 3
 FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u8"}
 PACKED = "part int, " + ", ".join(f"{f} binary" for f in FIELDS)
 FOUND = "id long, tag long, open boolean, starts binary, counts binary"
@@ -162,11 +165,14 @@ def _pack(records: Records, part: int) -> dict:
     new[1:] = (records.id[1:] != records.id[:-1]) | (records.tag[1:] != records.tag[:-1])
     runs = np.diff(np.append(np.flatnonzero(new), len(records)))
     arrays = (records.id[new], records.tag[new], runs, records.start, records.count, records.key & np.uint64(0xFFFFFFFF), records.content)
-    return {"part": part} | {f: a.astype(t).tobytes() for (f, t), a in zip(FIELDS.items(), arrays)}
+    packed = {f: a.astype(t).tobytes() for (f, t), a in zip(FIELDS.items(), arrays)}
+    # Starts are small: with equal bytes of all numbers together, the upper ones compress to nothing.
+    return {"part": part} | packed | {"starts": np.frombuffer(packed["starts"], dtype="u1").reshape(-1, 4).T.tobytes()}
 
 
 def _unpack(row: dict) -> Records:
-    a = {f: np.frombuffer(row[f], dtype=t) for f, t in FIELDS.items()}
+    starts = np.frombuffer(row["starts"], dtype="u1").reshape(4, -1).T.tobytes()
+    a = {f: np.frombuffer(starts if f == "starts" else row[f], dtype=t) for f, t in FIELDS.items()}
     return Records(np.repeat(a["ids"], a["runs"]), np.repeat(a["tags"], a["runs"]), a["starts"], a["counts"], a["keys"].astype("u8"), a["contents"])
 
 
@@ -241,7 +247,7 @@ def find_repeats(texts: DataFrame, scheme: Scheme) -> DataFrame:
     A pair of start and count says that this many windows from `start` on,
     in items, occur earlier.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,6 +269,7 @@ def find_repeats(texts: DataFrame, scheme: Scheme) -> DataFrame:
             yield from _slices(_deal(join_records(found), parts, scheme.within), _PACKED_TYPES)
 
     first = _meet(texts.mapInArrow(seeds, PACKED), parts, scheme.within).checkpoint()
+    release_shuffles(texts.sparkSession)
     unclear = _by_document(first.filter("open"))
     # Windows that still differ under one key are different windows.
     second = _meet(texts.join(unclear, ["id", "tag"]).mapInArrow(windows, PACKED), parts, scheme.within)
