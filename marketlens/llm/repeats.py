@@ -32,8 +32,8 @@ from marketlens.session import release_shuffles
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 MOST_WINDOWS = 255
-#: A worker holds all records of a partition, so these get smaller partitions than other shuffles.
-PARTS_PER_TASK = 3
+#: Records of its own texts that a task settles at a time.
+HELD_RECORDS = 500_000
 FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u8"}
 PACKED = "part int, " + ", ".join(f"{f} binary" for f in FIELDS)
 FOUND = "id long, tag long, open boolean, starts binary, counts binary"
@@ -196,6 +196,17 @@ def _deal(records: Records, parts: int, within: bool) -> Iterator[dict]:
             yield _pack(group[edges[p] : edges[p + 1]], -1 - int(p) if sign else int(p))
 
 
+def _dealt(found: Iterator[Records], parts: int, within: bool) -> Iterator[pa.RecordBatch]:
+    held, n = [], 0
+    for records in found:
+        held.append(records)
+        n += len(records)
+        if n > HELD_RECORDS:
+            yield from _slices(_deal(join_records(held), parts, within), _PACKED_TYPES)
+            held, n = [], 0
+    yield from _slices(_deal(join_records(held), parts, within), _PACKED_TYPES)
+
+
 def _report(records: Records, still_open: bool) -> Iterator[dict]:
     """One row per document: the stretches found in it."""
     records = records[np.lexsort((records.start, records.tag, records.id))]
@@ -247,16 +258,16 @@ def find_repeats(texts: DataFrame, scheme: Scheme) -> DataFrame:
     A pair of start and count says that this many windows from `start` on,
     in items, occur earlier.
     """
-    parts = PARTS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = batch.column("id").to_numpy(), batch.column("tag").to_numpy().astype("u4")
-            found = [
+            found = (
                 seed_records(b, ids[b.first_row : b.first_row + b.n_rows], tags[b.first_row : b.first_row + b.n_rows], scheme)
                 for b in text_blocks(batch.column("text"))
-            ]
-            yield from _slices(_deal(join_records(found), parts, scheme.within), _PACKED_TYPES)
+            )
+            yield from _dealt(found, parts, scheme.within)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
