@@ -8,6 +8,7 @@ lineage and keep streaming checkpoints.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 
@@ -76,6 +77,8 @@ def release_shuffles(spark: SparkSession) -> None:
     It does so once the plans that made them are garbage, which on an idle driver
     may take half an hour, while the files fill the executors' disks.
     """
+    # Python's own unreachable plans keep theirs alive.
+    gc.collect()
     spark._jvm.System.gc()
 
 
