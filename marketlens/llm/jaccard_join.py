@@ -225,7 +225,8 @@ def linked_nodes(texts: DataFrame) -> DataFrame:
     # sets must share.
     shared = F.size("shingles")
     prefix = F.slice("shingles", F.lit(1), (shared - F.ceil(F.col("size") * PERCENT / 100) + 1).cast("int"))
-    held = sets.select("node", "size", shared.alias("shared"), F.explode(prefix).alias("shingle"))
+    held = sets.select("node", "size", shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle"))
+    held = held.withColumn("ahead", F.col("shared") - F.col("place")).drop("place")
 
     # First every holder of an n-gram against one of them.  The text that others were copied from makes the best
     # leader; it has few n-grams of its own.
@@ -246,16 +247,17 @@ def linked_nodes(texts: DataFrame) -> DataFrame:
     hubs = tried.join(known.select("b", "led"), "b").select(F.col("a").alias("node"), "led", F.col("b").alias("hub"), F.col("common").alias("with_hub"))
     hubs = hubs.union(known.select("b", "led", "b", "size_b")).groupBy("node").agg(F.max(F.struct("led", "hub", "with_hub")).alias("near"))
     now = held.join(labels, "node").join(hubs, "node", "left").select(
-        "shingle", "node", "size", "label", "near.hub", "near.with_hub", (F.least("shared", "size") - F.col("near.with_hub")).alias("beside_hub")
+        "shingle", "node", "size", "ahead", "label", "near.hub", "near.with_hub", (F.least("shared", "size") - F.col("near.with_hub")).alias("beside_hub")
     )
     groups = now.groupBy("shingle", "label").count().groupBy("shingle").agg(
         F.max(F.struct("count", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("groups")
     )
     now = now.join(groups.filter("groups > 1"), "shingle")
-    others = now.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("node", "size", "label", "hub", "with_hub", "beside_hub")])
+    others = now.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("node", "size", "ahead", "label", "hub", "with_hub", "beside_hub")])
     most = F.least("with_hub", "o_with_hub") + F.greatest(F.least("beside_hub", "o_beside_hub"), F.lit(0))
     apart = (F.col("label") != F.col("o_label")) & ((F.col("o_label") == F.col("main")) | (F.col("node") < F.col("o_node")))
-    possible = _links(F.least("size", "o_size"), F.col("size"), F.col("o_size")) & (
+    # Two linked sets' first common n-gram has all others behind it in both, so enough must be left from there on.
+    possible = _links(F.least("ahead", "o_ahead"), F.col("size"), F.col("o_size")) & (
         ~F.col("hub").eqNullSafe(F.col("o_hub")) | F.col("hub").isNull() | _links(most, F.col("size"), F.col("o_size"))
     )
     rest = now.filter("label != main").alias("n").join(others.alias("o"), (F.col("n.shingle") == F.col("o.shingle")) & apart & possible)
