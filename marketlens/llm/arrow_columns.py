@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.worker_memory import releasing
+
 Compute = Callable[[list[pa.Array]], list[pa.Array]]
 
 
@@ -31,4 +33,4 @@ def add_columns(docs: DataFrame, inputs: list[Column], start: Callable[[], Compu
 
     read = docs.select(*[c.alias(f"i{n}") for n, c in enumerate(inputs)], *[F.col(f"`{c}`").alias(s) for c, s in zip(kept, slots)])
     types = [f.dataType.simpleString() for f in read.schema][n_inputs:] + list(added.values())
-    return read.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in zip(names, types))).toDF(*kept, *added)
+    return read.mapInArrow(releasing(run), ", ".join(f"{n} {t}" for n, t in zip(names, types))).toDF(*kept, *added)

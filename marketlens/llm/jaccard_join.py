@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrow_columns import add_columns
 from marketlens.llm.components import connected_components
 from marketlens.llm.text_windows import LOWER, Block, byte_span_hashes, find_words, mix, span_hashes, text_blocks, window_starts
+from marketlens.llm.worker_memory import releasing
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -99,7 +100,7 @@ def _deal_shingles(texts: DataFrame, parts: int) -> DataFrame:
                 ["part", "nodes", "sizes", "counts", "low", "high"],
             )
 
-    return texts.mapInArrow(run, _PACKED)
+    return texts.mapInArrow(releasing(run), _PACKED)
 
 
 def _packed_rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -142,7 +143,7 @@ def _rank_shingles(packed: DataFrame, parts: int) -> DataFrame:
             rows.append((int(p), n[begins], s[begins], np.diff(np.append(begins, len(n))), place[edges[p] : edges[p + 1]]))
         yield _packed_rows(rows)
 
-    return packed.mapInArrow(run, "part int, nodes binary, sizes binary, counts binary, places binary")
+    return packed.mapInArrow(releasing(run), "part int, nodes binary, sizes binary, counts binary, places binary")
 
 
 def shared_shingles(texts: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(node[i : i + 10_000]), pa.array(size[i : i + 10_000]), lists], ["node", "size", "shingles"])
 
     ranked = _rank_shingles(_deal_shingles(texts, parts).repartitionById(parts, F.col("part")), parts)
-    return ranked.repartitionById(parts, F.col("part")).mapInArrow(run, "node long, size long, shingles array<long>")
+    return ranked.repartitionById(parts, F.col("part")).mapInArrow(releasing(run), "node long, size long, shingles array<long>")
 
 
 def _fragments(sets: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text_windows import _BYTE_VALUES, Block, Words, byte_span_hashes, find_words, span_hashes, text_blocks
+from marketlens.llm.worker_memory import releasing
 from marketlens.session import release_shuffles
 
 #: Documents without an id come after all others.
@@ -241,7 +242,7 @@ def _meet(packed: DataFrame, parts: int, within: bool) -> DataFrame:
         yield from _slices(_report(unclear, True), _FOUND_TYPES)
 
     part = F.when(F.col("part") >= 0, F.col("part")).otherwise(-1 - F.col("part"))
-    return packed.repartitionById(parts, part).mapInArrow(run, FOUND)
+    return packed.repartitionById(parts, part).mapInArrow(releasing(run), FOUND)
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -279,11 +280,11 @@ def find_repeats(texts: DataFrame, scheme: Scheme) -> DataFrame:
                 found.append(window_records(b, ids[rows], tags[rows], places[rows], scheme))
             yield from _slices(_deal(join_records(found), parts, scheme.within), _PACKED_TYPES)
 
-    first = _meet(texts.mapInArrow(seeds, PACKED), parts, scheme.within).checkpoint()
+    first = _meet(texts.mapInArrow(releasing(seeds), PACKED), parts, scheme.within).checkpoint()
     release_shuffles(texts.sparkSession)
     unclear = _by_document(first.filter("open"))
     # Windows that still differ under one key are different windows.
-    second = _meet(texts.join(unclear, ["id", "tag"]).mapInArrow(windows, PACKED), parts, scheme.within)
+    second = _meet(texts.join(unclear, ["id", "tag"]).mapInArrow(releasing(windows), PACKED), parts, scheme.within)
     return _by_document(first.unionByName(second).filter("NOT open"))
 
 
