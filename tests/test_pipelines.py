@@ -107,6 +107,21 @@ def test_stream_equals_batch_across_batches_and_restart(spark, small_root, scrat
     assert sorted(tuple(r) for r in again.read_hourly_outcomes(spark).collect()) == hours
 
 
+def test_a_batch_rewrites_only_the_stock_of_its_own_buckets(spark, small_root, scratch):
+    table = pq.read_table(os.path.join(small_root, "order_requests.parquet")).sort_by("seq")
+    stocked = set(pq.read_table(os.path.join(small_root, "stock_levels.parquet")).column("product_id").to_pylist())
+    first = next(i for i, p in enumerate(table.column("product_id").to_pylist()) if p in stocked)
+    src, out = os.path.join(scratch, "requests"), os.path.join(scratch, "out")
+    _split_into_files(table.slice(first, 1), src, 1)
+    st = run_order_stream(Marketplace(spark, small_root), src, out, os.path.join(scratch, "ck"))
+    before, after = st.newest_before(spark, 0), st.newest_before(spark, 1)
+    written = [f for f in os.listdir(os.path.join(st.stock, "batch_id=0")) if f.startswith("bucket=")]
+    assert len(written) == 1 and sorted(after) == sorted(before) and sorted(after.values())[-2:] == [-1, 0]
+    # Together the newest buckets still hold every product once.
+    assert sorted(r.product_id for r in st.read_stock(spark, after).collect()) == sorted(
+        r.product_id for r in allocation.stock_state(Marketplace(spark, small_root).stock_levels).collect())
+
+
 def test_upsert_equals_current_orders_for_any_split_and_restart(spark, small_root, scratch):
     table = pq.read_table(os.path.join(small_root, "order_headers.parquet"))
     src = os.path.join(scratch, "headers")
