@@ -21,10 +21,14 @@ from marketlens.operators import (
     customers,
     fulfilment,
     inventory,
+    journeys,
     models,
+    profile,
     quality,
+    restocking,
     sales,
     sellers,
+    statements,
 )
 from marketlens.functions.expressions import to_date
 from marketlens.plans import backfill, refresh
@@ -429,3 +433,32 @@ def paid_to_shipped_days(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_ship_on_time_monthly(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_ship_on_time_monthly(_m(spark, root))
+
+
+# Settlement, process and stock planning ------------------------------------------
+def seller_statements(spark: SparkSession, root: str) -> DataFrame:
+    return statements.seller_statements(_m(spark, root), AS_OF)
+
+
+def order_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.order_journeys(_m(spark, root))
+
+
+def plan_stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return restocking.plan_stock_transfers(_m(spark, root))
+
+
+def simulate_restocking(spark: SparkSession, root: str) -> DataFrame:
+    return restocking.simulate_restocking(_m(spark, root))
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_tables(_m(spark, root))
+
+
+def promise_ship_dates(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.promise_ship_dates(spark, root, _work(spark, root, "promises"))
+
+
+def erase_inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.erase_inactive_customers(spark, root, _work(spark, root, "erasure"))

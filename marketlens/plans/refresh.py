@@ -17,11 +17,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import to_date
 from marketlens.operators import (
     allocation,
     constraints,
     curation,
     customers,
+    erasure,
     fulfilment,
     inventory,
     mart,
@@ -29,6 +31,7 @@ from marketlens.operators import (
     recommendations,
     sales,
     sellers,
+    ship_promises,
 )
 from marketlens.session import write_once
 from marketlens.sources.csv_feeds import read_feed, write_feed
@@ -170,6 +173,25 @@ def recommend_products(spark: SparkSession, root: str, out_dir: str) -> DataFram
     return recommended
 
 
+def promise_ship_dates(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write ship-by dates, and beside them how many promises held on later orders; returns the former."""
+    m = Marketplace(spark, root)
+    _replace(ship_promises.kept_promises(m), os.path.join(out_dir, "kept_promises"))
+    return _replace(ship_promises.promise_ship_dates(m), os.path.join(out_dir, "ship_promises"))
+
+
+def erase_inactive_customers(spark: SparkSession, root: str, out_dir: str, before: dt.date | str = "2022-07-01") -> DataFrame:
+    """Write shoppers and order headers without customers who last ordered before that day; returns the current orders.
+
+    The tables go to `<out_dir>/<table>.parquet` and replace those of an earlier
+    run.  Order headers keep all rows and versions; only the customer is blanked.
+    """
+    m = Marketplace(spark, root)
+    gone = write_once(erasure.inactive_customers(m.raw("order_headers"), m.order_requests, to_date(before)))
+    _replace(m.raw("shoppers").join(gone, "customer_id", "left_anti"), table_path(out_dir, "shoppers"))
+    return curation.current_orders(_replace(erasure.blank_customers(m.raw("order_headers"), gone), table_path(out_dir, "order_headers")))
+
+
 def curated_marketplace(spark: SparkSession, root: str, out_dir: str) -> Marketplace:
     """Raw tables of `root`, reusing the current orders and valued lines published under `out_dir`."""
     curated = os.path.join(out_dir, "curated")
