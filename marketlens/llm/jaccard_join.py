@@ -35,8 +35,9 @@ from marketlens.llm.worker_memory import releasing
 SHINGLE_WORDS = 5
 PERCENT = 75
 FRAGMENTS = 4
-#: A worker holds all n-grams of a partition, so these get smaller partitions than other shuffles.
-PARTS_PER_TASK = 3
+#: A task keeps its partition packed and unpacks this share of it at a time.  More partitions would save memory too, but
+#: tasks exchange a block with every partition, so their number grows with the square.
+SLICES = 3
 
 # A place in the global order: how common the n-gram is (by powers of two), then 57 bits that identify it.
 _ID_BITS = 57
@@ -109,38 +110,48 @@ def _packed_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, ["part", "nodes", "sizes", "counts", "places"])
 
 
+def _shared_of_slice(packed: list[dict], nth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(node, size, place) for every holder of an n-gram of the nth slice that has several."""
+    nodes, sizes, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for row in packed:
+        low, high = (np.frombuffer(row[half], dtype="<u4") for half in ("low", "high"))
+        chosen = np.flatnonzero(low % SLICES == nth)
+        owner = np.repeat(np.arange(len(row["nodes"]) // 8), np.frombuffer(row["counts"], dtype="<u4"))[chosen]
+        nodes.append(np.frombuffer(row["nodes"], dtype="<i8")[owner])
+        sizes.append(np.frombuffer(row["sizes"], dtype="<u4")[owner])
+        shingles.append(low[chosen].astype(np.int64) | high[chosen].astype(np.int64) << 32)
+    node, size, shingle = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(shingles)
+    del nodes, sizes, shingles
+    order = np.lexsort((node, shingle))
+    node, size, shingle = node[order], size[order], shingle[order]
+    new = np.ones(len(node), dtype=bool)
+    new[1:] = (node[1:] != node[:-1]) | (shingle[1:] != shingle[:-1])
+    node, size, shingle = node[new], size[new], shingle[new]
+    group = np.cumsum(np.diff(shingle, prepend=-1) != 0) - 1
+    holders = np.bincount(group)[group] if len(group) else group
+    kept = holders > 1
+    return node[kept], size[kept], shingle[kept] | np.log2(holders[kept]).astype(np.int64) << _ID_BITS
+
+
 def _rank_shingles(packed: DataFrame, parts: int) -> DataFrame:
     """Find how common each n-gram is and send the shared ones on to their nodes' partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, sizes, shingles = ([np.zeros(0, np.int64)] for _ in range(3))
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], dtype="<u4")
-                nodes.append(np.repeat(np.frombuffer(row["nodes"], dtype="<i8"), counts))
-                sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype="<u4").astype(np.int64), counts))
-                low, high = (np.frombuffer(row[half], dtype="<u4").astype(np.int64) for half in ("low", "high"))
-                shingles.append(low | high << 32)
-        node, size, shingle = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(shingles)
-        del nodes, sizes, shingles
-        order = np.lexsort((node, shingle))
-        node, size, shingle = node[order], size[order], shingle[order]
-        new = np.ones(len(node), dtype=bool)
-        new[1:] = (node[1:] != node[:-1]) | (shingle[1:] != shingle[:-1])
-        node, size, shingle = node[new], size[new], shingle[new]
-        group = np.cumsum(np.diff(shingle, prepend=-1) != 0) - 1
-        holders = np.bincount(group)[group] if len(group) else group
-        kept = holders > 1
-        node, size = node[kept], size[kept]
-        place = shingle[kept] | np.log2(holders[kept]).astype(np.int64) << _ID_BITS
+        packed = [row for batch in batches for row in batch.to_pylist()]
+        ranked = [_shared_of_slice(packed, i) for i in range(SLICES)]
+        del packed
+        node, size, place = (np.concatenate(arrays) for arrays in zip(*ranked))
+        del ranked
         part = node % parts
         order = np.lexsort((node, part))
-        node, size, place, edges = node[order], size[order], place[order], np.searchsorted(part[order], np.arange(parts + 1))
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        del part
         rows = []
         for p in np.flatnonzero(np.diff(edges)):
-            n, s = node[edges[p] : edges[p + 1]], size[edges[p] : edges[p + 1]]
+            chosen = order[edges[p] : edges[p + 1]]
+            n = node[chosen]
             begins = np.flatnonzero(np.concatenate(([True], n[1:] != n[:-1])))
-            rows.append((int(p), n[begins], s[begins], np.diff(np.append(begins, len(n))), place[edges[p] : edges[p + 1]]))
+            rows.append((int(p), n[begins], size[chosen[begins]].astype(np.int64), np.diff(np.append(begins, len(n))), place[chosen]))
         yield _packed_rows(rows)
 
     return packed.mapInArrow(releasing(run), "part int, nodes binary, sizes binary, counts binary, places binary")
@@ -152,16 +163,21 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     `shingles` are the n-grams that other nodes have too, as sorted places in
     the global order; nodes with too few of them for any link are left out.
     """
-    parts = PARTS_PER_TASK * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = [row for batch in batches for row in batch.to_pylist()]
+        for i in range(SLICES):
+            yield from sets_of_slice(packed, i)
+
+    def sets_of_slice(packed: list[dict], nth: int) -> Iterator[pa.RecordBatch]:
         nodes, sizes, places = ([np.zeros(0, np.int64)] for _ in range(3))
-        for batch in batches:
-            for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], dtype=np.int64)
-                nodes.append(np.repeat(np.frombuffer(row["nodes"], dtype=np.int64), counts))
-                sizes.append(np.repeat(np.frombuffer(row["sizes"], dtype=np.int64), counts))
-                places.append(np.frombuffer(row["places"], dtype=np.int64))
+        for row in packed:
+            held, size, counts = (np.frombuffer(row[c], dtype=np.int64) for c in ("nodes", "sizes", "counts"))
+            chosen = held // parts % SLICES == nth
+            nodes.append(np.repeat(held[chosen], counts[chosen]))
+            sizes.append(np.repeat(size[chosen], counts[chosen]))
+            places.append(np.frombuffer(row["places"], dtype=np.int64)[np.repeat(chosen, counts)])
         node, size, place = np.concatenate(nodes), np.concatenate(sizes), np.concatenate(places)
         del nodes, sizes, places
         order = np.lexsort((place, node))
