@@ -27,7 +27,8 @@ def primary_key_violations(m: Marketplace) -> DataFrame:
     """Per table, key values that are NULL or held by more than one row, with their row count."""
     frames = []
     for spec in MODEL_TABLES:
-        counts = m.raw(spec.name).groupBy(spec.key).agg(F.count(F.lit(1)).alias("row_count"))
+        keys = m.raw(spec.name).select(spec.key)
+        counts = keys.repartition(tasks_for(keys), spec.key).groupBy(spec.key).agg(F.count(F.lit(1)).alias("row_count"))
         frames.append(
             counts.filter(F.col(spec.key).isNull() | (F.col("row_count") > 1)).select(
                 F.lit(spec.name).alias("table_name"), F.col(spec.key).cast("long").alias("key_value"), "row_count"
