@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.operators import customers, sales
+from marketlens.operators import customers, mart, sales
 from marketlens.plans.refresh import REPORTS, curated_marketplace, load_marketplace_tables
 from marketlens.sources.tables import Marketplace
 
@@ -48,3 +48,9 @@ def test_scans_read_only_needed_columns(spark, small_root):
 def test_customer_rank_window_is_partitioned_by_value_range(spark, small_root):
     plan = plan_text(customers.customer_lifetime_value(Marketplace(spark, small_root)))
     assert "hashpartitioning(_range" in plan
+
+
+def test_sales_mart_lines_meet_products_while_they_are_narrow(spark, small_root):
+    plan = mart.sales_mart(Marketplace(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join " in line)
+    assert "Join Inner, (order_id#" in last_join
