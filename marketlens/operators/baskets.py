@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import attach_totals, money, ratio_double
+from marketlens.functions.partitions import shuffles_for
 from marketlens.operators.curation import REPORT_VIEWS_SQL
 from marketlens.session import write_once
 from marketlens.sources.tables import Marketplace
@@ -62,30 +63,32 @@ def product_pairs_bought_together(m: Marketplace, min_orders: int = 5) -> DataFr
     Products in fewer orders cannot be part of such a pair and go first.  The
     others meet within each order, and pairs are counted before they are
     shuffled.  A very large order is dealt to tasks by blocks of its products.
+    Tasks are as many as the lines need, so that their memory does not grow with them.
     """
-    held = write_once(
-        m.lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-        .join(m.orders.select("order_id"), "order_id", "left_semi")
-    )
-    common = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
-    kept = held.join(common, "product_id")
-    blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PRODUCTS).cast("int").alias("_blocks"))
-    kept = write_once(kept.join(blocks, "order_id"))
-    first = kept.select(
-        "order_id", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int").alias("_block"),
-        F.col("product_id").alias("product_a"), F.col("_n").alias("_na"),
-    )
-    second = kept.select(
-        "order_id", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
-        F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"),
-    )
-    pairs = (
-        first.join(second, ["order_id", "_block"]).filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders_together"), F.max("_na").alias("_na"), F.max("_nb").alias("_nb"))
-        .filter(F.col("orders_together") >= min_orders)
-    )
-    total = held.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_orders"))
+    with shuffles_for(m.spark, m.lines):
+        held = write_once(
+            m.lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition("order_id", "product_id").distinct()
+            .join(m.orders.select("order_id"), "order_id", "left_semi")
+        )
+        common = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
+        kept = held.join(common, "product_id")
+        blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_PRODUCTS).cast("int").alias("_blocks"))
+        kept = write_once(kept.join(blocks, "order_id"))
+        first = kept.select(
+            "order_id", F.pmod(F.xxhash64("product_id"), F.col("_blocks")).cast("int").alias("_block"),
+            F.col("product_id").alias("product_a"), F.col("_n").alias("_na"),
+        )
+        second = kept.select(
+            "order_id", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
+            F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"),
+        )
+        pairs = write_once(
+            first.join(second, ["order_id", "_block"]).filter(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b")
+            .agg(F.count(F.lit(1)).alias("orders_together"), F.max("_na").alias("_na"), F.max("_nb").alias("_nb"))
+            .filter(F.col("orders_together") >= min_orders)
+        )
+        total = write_once(held.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_orders")))
     expected = F.col("_na").cast("double") * F.col("_nb").cast("double")
     return attach_totals(pairs, total).select(
         "product_a", "product_b", "orders_together",
