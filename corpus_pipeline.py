@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, packed as little-endian unsigned 32-bit integers."""
     # Workers still hold what earlier stages left, so this one keeps smaller tables.
-    coded = byte_bpe.encode_documents(docs, queries.tokenizer_ranks(), keep=["doc_id", "lang", "source"], max_transitions=150_000)
+    coded = byte_bpe.encode_documents(docs, queries.tokenizer_ranks(), keep=["doc_id", "lang", "source"], max_transitions=50_000)
     return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 

@@ -42,6 +42,8 @@ MAX_PIECES = 300_000
 LONGEST_KEPT_PIECE = 100
 LONG_TEXT = 1 << 20
 DECODE_SLICE = 1 << 16
+#: Documents whose ids a task holds before it hands them back.
+DOCUMENTS_AT_ONCE = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -266,7 +268,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "
 
         return compute
 
-    return add_columns(docs, [F.col(text_col).cast("string")], start, {out: "binary"} | ({decoded: "string"} if decoded else {}), keep)
+    return add_columns(docs, [F.col(text_col).cast("string")], start, {out: "binary"} | ({decoded: "string"} if decoded else {}), keep, DOCUMENTS_AT_ONCE)
 
 
 def decode_documents(coded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -29,6 +29,7 @@ from marketlens.llm import (
     substring_dedup,
     url_filter,
 )
+from marketlens.llm.arrow_columns import add_columns
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -316,3 +317,10 @@ def test_empty_tables(spark, docs, ranks):
         byte_bpe.encode_documents(none, ranks), quality_ledger.measure_texts(none),
     ]
     assert all(r.count() == 0 for r in results)
+
+
+def test_added_columns_are_computed_a_few_rows_at_a_time(spark):
+    docs = spark.range(0, 7, 1, 1).withColumn("kept", F.col("id") * 2)
+    size = lambda inputs: [pa.array([len(inputs[0])] * len(inputs[0]), pa.int64())]
+    rows = add_columns(docs, [F.col("id")], lambda: size, {"together": "long"}, at_once=3).collect()
+    assert [tuple(r) for r in rows] == [(i, 2 * i, 3 if i < 6 else 1) for i in range(7)]
