@@ -21,24 +21,14 @@ from marketlens.sources.schemas import STATUS_RETURNED
 from marketlens.sources.tables import Marketplace
 
 
-def _per_order(m: Marketplace) -> DataFrame:
-    """Lines of each existing order: count, valued count and exact value, plus the order's columns."""
-    per_order = m.lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.count("total_sale").alias("_valued"),
-        F.sum("total_sale").alias("_value"),
-    )
-    return per_order.join(m.orders.select("order_id", "customer_id", "order_status"), "order_id")
-
-
 def _per_customer(m: Marketplace) -> DataFrame:
     """Per orders.customer_id: lines, valued lines, value and lines of returned orders."""
     returned = F.coalesce(F.col("order_status") == F.lit(STATUS_RETURNED), F.lit(False))
-    return _per_order(m).groupBy("customer_id").agg(
-        F.sum("_lines").cast("long").alias("_lines"),
-        F.sum("_valued").cast("long").alias("_valued"),
-        F.sum("_value").alias("_value"),
-        F.sum(F.when(returned, F.col("_lines")).otherwise(0)).cast("long").alias("_returned"),
+    return m.ordered_lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count("total_sale").alias("_valued"),
+        F.sum("total_sale").alias("_value"),
+        F.count_if(returned).alias("_returned"),
     )
 
 

@@ -243,8 +243,7 @@ WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.order_id = o.order_id)
 # ---------------------------------------------------------------------------
 def _product_lines_with_status(m: Marketplace) -> DataFrame:
     """Lines of existing orders, with a returned flag (status exactly 'Returned')."""
-    orders = m.orders.select("order_id", exactly("order_status", STATUS_RETURNED).alias("_returned"))
-    return m.lines.select("order_id", "product_id").join(orders, "order_id")
+    return m.ordered_lines.select("order_id", "product_id", exactly("order_status", STATUS_RETURNED).alias("_returned"))
 
 
 def _product_return_counts(m: Marketplace) -> DataFrame:
@@ -322,12 +321,8 @@ FROM pc LEFT JOIN categories k ON pc.category_id = k.category_id
 # ---------------------------------------------------------------------------
 def _shipped_lines(m: Marketplace) -> DataFrame:
     """Shipments of existing orders with their orders' line count and value (orders with lines only)."""
-    per_order = m.lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_sale").alias("_value"))
-    return (
-        m.shipments.select("order_id", "shipping_providers", "shipping_date", "return_date")
-        .join(m.orders.select("order_id"), "order_id", "left_semi")
-        .join(per_order, "order_id")
-    )
+    per_order = m.ordered_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_sale").alias("_value"))
+    return m.shipments.select("order_id", "shipping_providers", "shipping_date", "return_date").join(per_order, "order_id")
 
 
 def provider_revenue(m: Marketplace) -> DataFrame:

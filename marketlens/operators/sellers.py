@@ -32,11 +32,9 @@ _EXCLUDED_STATUSES = (STATUS_IN_PROGRESS, STATUS_RETURNED)
 
 def _seller_revenue(m: Marketplace) -> DataFrame:
     """Revenue per known seller over orders with lines, all statuses."""
-    per_order = m.lines.groupBy("order_id").agg(F.sum("total_sale").alias("_value"))
     return (
-        per_order.join(m.orders.select("order_id", "seller_id"), "order_id")
-        .groupBy("seller_id")
-        .agg(F.sum("_value").alias("_revenue"))
+        m.ordered_lines.groupBy("seller_id")
+        .agg(F.sum("total_sale").alias("_revenue"))
         .join(m.merchants.select("seller_id", "seller_name"), "seller_id")
     )
 
@@ -159,8 +157,7 @@ INACTIVE_SELLERS_SQL = _inactive_sql("2023-05-01") + "SELECT * FROM inactive"
 def inactive_seller_history(m: Marketplace, as_of: dt.date | str | None = "2024-07-01", months: int = 14) -> DataFrame:
     """Every past order line of sellers inactive since `as_of` minus `months`."""
     inactive = inactive_sellers(m, as_of, months)
-    orders = m.orders.select("order_id", "seller_id", "order_date", "customer_id", "order_status").join(inactive, "seller_id")
-    return orders.join(m.lines, "order_id").select(
+    return m.ordered_lines.join(inactive, "seller_id").select(
         "order_id", "seller_id", "order_date", "customer_id", "order_status", "seller_name", "origin",
         "order_item_id", "product_id", "quantity", "price_per_unit", "total_sale",
     )
@@ -176,9 +173,8 @@ FROM cur_orders o JOIN inactive i ON o.seller_id = i.seller_id JOIN cur_lines l
 def inactive_seller_summary(m: Marketplace, as_of: dt.date | str | None = "2024-07-01", months: int = 6) -> DataFrame:
     """For sellers inactive since `as_of` minus `months`: latest order date and largest line value."""
     inactive = inactive_sellers(m, as_of, months).select("seller_id")
-    orders = m.orders.select("order_id", "seller_id", "order_date").join(inactive, "seller_id")
     return (
-        orders.join(m.lines.select("order_id", "total_sale"), "order_id")
+        m.ordered_lines.join(inactive, "seller_id")
         .groupBy("seller_id")
         .agg(F.max("order_date").alias("last_sale_date"), F.max("total_sale").alias("last_sale_amount"))
     )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import round_money
-from marketlens.operators.sales import dated_lines
 from marketlens.session import write_once
 from marketlens.sources.tables import Marketplace
 
@@ -42,7 +41,7 @@ def _covering(dates: list[dt.date], months: int | None = None) -> Column:
 
 def monthly_sales(m: Marketplace, dates: list[dt.date], months: int = SALES_MONTHS) -> DataFrame:
     """Revenue per run date and calendar month, beside the previous month with sales."""
-    per_day = dated_lines(m).groupBy("order_date").agg(F.sum("total_sale").alias("_rev"))
+    per_day = m.ordered_lines.groupBy("order_date").agg(F.sum("total_sale").alias("_rev"))
     monthly = (
         per_day.select("order_date", "_rev", _covering(dates, months))
         .groupBy("as_of", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
@@ -73,7 +72,7 @@ def inactive_seller_history(m: Marketplace, dates: list[dt.date], months: int =
 def inactive_seller_summary(m: Marketplace, dates: list[dt.date], months: int = SUMMARY_MONTHS) -> DataFrame:
     """Latest order date and largest line value before each run date of the sellers inactive then."""
     inactive = inactive_sellers(m, dates, months).select("as_of", "seller_id").distinct()
-    per_day = dated_lines(m, m.orders.select("order_id", "order_date", "seller_id")).groupBy("seller_id", "order_date").agg(
+    per_day = m.ordered_lines.groupBy("seller_id", "order_date").agg(
         F.max("total_sale").alias("_largest"))
     return per_day.join(inactive, "seller_id").filter("order_date < as_of").groupBy("as_of", "seller_id").agg(
         F.max("order_date").alias("last_sale_date"), F.max("_largest").alias("last_sale_amount"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from marketlens.operators import customers, mart, sales
@@ -54,3 +56,9 @@ def test_sales_mart_lines_meet_products_while_they_are_narrow(spark, small_root)
     plan = mart.sales_mart(Marketplace(spark, small_root))._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join " in line)
     assert "Join Inner, (order_id#" in last_join
+
+
+def test_reports_read_the_stored_join_of_lines_and_orders(published):
+    for name in ("top_products", "monthly_sales", "top_seller_success_rate", "customer_lifetime_value", "most_returned_products", "provider_revenue"):
+        files = {os.path.basename(os.path.dirname(path)) for path in REPORTS[name](published).inputFiles()}
+        assert "order_lines" not in files, name
