@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.text_windows import _BYTE_VALUES, Block, Words, byte_span_hashes, find_words, span_hashes, text_blocks
 from marketlens.llm.worker_memory import releasing
-from marketlens.session import release_shuffles
+from marketlens.session import checkpoint_and_free
 
 #: Documents without an id come after all others.
 NO_ID = (1 << 63) - 1
 MOST_WINDOWS = 255
 #: Records of its own texts that a task settles at a time.
 HELD_RECORDS = 500_000
+LOW_BITS = np.uint64(0xFFFFFFFF)
 FIELDS = {"ids": "<i8", "tags": "<u4", "runs": "<u4", "starts": "<u4", "counts": "u1", "keys": "<u4", "contents": "<u8"}
 PACKED = "part int, " + ", ".join(f"{f} binary" for f in FIELDS)
 FOUND = "id long, tag long, open boolean, starts binary, counts binary"
@@ -161,11 +162,17 @@ def settle(records: Records, within: bool) -> tuple[Records, Records, Records]:
 
 
 def _pack(records: Records, part: int) -> dict:
-    """One row of packed arrays, with ids and tags once per document."""
+    """One row of packed arrays, with ids and tags once per document.
+
+    Repeats, in negative parts, are settled and need no hashes.  The key of a
+    single window is its content and is not sent twice.
+    """
     new = np.ones(len(records), dtype=bool)
     new[1:] = (records.id[1:] != records.id[:-1]) | (records.tag[1:] != records.tag[:-1])
     runs = np.diff(np.append(np.flatnonzero(new), len(records)))
-    arrays = (records.id[new], records.tag[new], runs, records.start, records.count, records.key & np.uint64(0xFFFFFFFF), records.content)
+    contents = records.content[: 0 if part < 0 else None]
+    keys = records.key[: 0 if part < 0 or np.array_equal(records.key, contents) else None] & LOW_BITS
+    arrays = (records.id[new], records.tag[new], runs, records.start, records.count, keys, contents)
     packed = {f: a.astype(t).tobytes() for (f, t), a in zip(FIELDS.items(), arrays)}
     # Starts are small: with equal bytes of all numbers together, the upper ones compress to nothing.
     return {"part": part} | packed | {"starts": np.frombuffer(packed["starts"], dtype="u1").reshape(-1, 4).T.tobytes()}
@@ -174,7 +181,9 @@ def _pack(records: Records, part: int) -> dict:
 def _unpack(row: dict) -> Records:
     starts = np.frombuffer(row["starts"], dtype="u1").reshape(4, -1).T.tobytes()
     a = {f: np.frombuffer(starts if f == "starts" else row[f], dtype=t) for f, t in FIELDS.items()}
-    return Records(np.repeat(a["ids"], a["runs"]), np.repeat(a["tags"], a["runs"]), a["starts"], a["counts"], a["keys"].astype("u8"), a["contents"])
+    contents = a["contents"] if len(a["contents"]) else np.zeros(len(a["starts"]), dtype="u8")
+    keys = a["keys"].astype("u8") if len(a["keys"]) else contents & LOW_BITS
+    return Records(np.repeat(a["ids"], a["runs"]), np.repeat(a["tags"], a["runs"]), a["starts"], a["counts"], keys, contents)
 
 
 def _batch(rows: list[dict], types: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -186,10 +195,14 @@ _FOUND_TYPES = {"id": pa.int64(), "tag": pa.int64(), "open": pa.bool_(), "starts
 
 
 def _deal(records: Records, parts: int, within: bool) -> Iterator[dict]:
-    """Settle a task's own repeats, then pack the rest by the partition of its key.  Repeats are marked by part -1 - p."""
+    """Settle a task's own repeats, then pack the rest by the partition of its key.
+
+    Repeats have nothing to meet: they are packed by document, and marked by part -1 - p.
+    """
     repeats, _, firsts = settle(records, within)
     for sign, group in ((0, firsts), (1, repeats)):
-        part = ((group.key >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        spread = group.id.astype("u8") + group.tag if sign else group.key >> np.uint64(32)
+        part = (spread % np.uint64(parts)).astype(np.int64)
         order = np.lexsort((group.start, group.tag, group.id, part))
         group, part = group[order], part[order]
         edges = np.searchsorted(part, np.arange(parts + 1))
@@ -280,8 +293,7 @@ def find_repeats(texts: DataFrame, scheme: Scheme) -> DataFrame:
                 found.append(window_records(b, ids[rows], tags[rows], places[rows], scheme))
             yield from _slices(_deal(join_records(found), parts, scheme.within), _PACKED_TYPES)
 
-    first = _meet(texts.mapInArrow(releasing(seeds), PACKED), parts, scheme.within).checkpoint()
-    release_shuffles(texts.sparkSession)
+    first = checkpoint_and_free(_meet(texts.mapInArrow(releasing(seeds), PACKED), parts, scheme.within))
     unclear = _by_document(first.filter("open"))
     # Windows that still differ under one key are different windows.
     second = _meet(texts.join(unclear, ["id", "tag"]).mapInArrow(releasing(windows), PACKED), parts, scheme.within)

@@ -25,6 +25,7 @@ from marketlens.llm import (
     quality_ledger,
     quality_model,
     queries,
+    repeats,
     source_mixing,
     substring_dedup,
     url_filter,
@@ -105,6 +106,18 @@ def test_a_common_phrase_in_many_surroundings_is_no_repeat(spark):
     assert [(r.doc_id, bytes(r.kept)) for r in found.collect()] == [(n, b"")]
 
 
+def test_first_shuffle_is_gone_once_its_result_is_stored(spark, docs):
+    def shuffles():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    texts, before = repeats.keyed_texts(docs, "doc_id", "text"), shuffles()
+    found = repeats.find_repeats(texts, repeats.Scheme("bytes", 50, 24, within=False))
+    assert shuffles() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert found.count() > 0
+
+
 def test_long_minimum_lengths_find_the_whole_repeat(spark):
     rnd, rows, expected = random.Random(5), [], {}
     for i in range(0, 16, 2):
